@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns, as a test oracle.
+
+Each ``<query>.sql`` file beside this module reads the shop's tables registered as
+views under their own names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for f in resources.files(__name__).iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text()
+    return out
