@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space (Java regex \s: space, tab, newline, CR, FF, VT).
-EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends of a value: space, tab, LF, CR, FF, VT.
+SPACE_CHARS = " \t\n\r\f\u000b"
 # An underscore with a digit on each side, as in 1_000.
 DIGIT_UNDERSCORE = r"(?<=\d)_(?=\d)"
 # Optional sign, digits with optional fraction or a bare fraction, optional exponent.
 DECIMAL_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-# Infinity spelled inf or infinity in any case, with an optional sign.
-INFINITY_SHAPE = r"(?i)^[+-]?(inf|infinity)$"
+# A decimal as above, or infinity spelled inf or infinity in any case.
+NUMBER_SHAPE = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))$"
 # yyyy-m-d or yyyy/m/d (one separator throughout), then optionally ' ' or 'T' and
 # hh:mm with optional :ss and a fraction of a second.
 DATE_SHAPE = (
@@ -32,32 +32,29 @@ EDGE_DOLLARS = r"^\$+|\$+$"
 
 
 def trim_space(c: Column) -> Column:
-    """Remove white space at both ends."""
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    """Remove white space at both ends (a character-set trim, no regex)."""
+    return F.btrim(c, F.lit(SPACE_CHARS))
 
 
 def number_text(c: Column) -> Column:
-    """Trimmed text with underscores between digits removed."""
-    return F.regexp_replace(trim_space(c), DIGIT_UNDERSCORE, "")
+    """Trimmed text with underscores between digits removed (the regex only runs on '_')."""
+    t = trim_space(c)
+    return F.when(t.contains("_"), F.regexp_replace(t, DIGIT_UNDERSCORE, "")).otherwise(t)
 
 
 def strip_dollars(c: Column) -> Column:
     """Remove every '$' at the start and at the end."""
-    return F.regexp_replace(c, EDGE_DOLLARS, "")
-
-
-def is_number_text(c: Column) -> Column:
-    """True when the text (already normalised) is a finite decimal or an infinity."""
-    return c.rlike(DECIMAL_SHAPE) | c.rlike(INFINITY_SHAPE)
+    return F.btrim(c, F.lit("$"))
 
 
 def is_positive_number(c: Column) -> Column:
     """Valid positive number: a number above zero; NaN, zero, negatives, other text fail.
 
-    Never NULL: a NULL input gives false (callers treat NULL separately).
+    One shape regex guards Spark's own double cast (which would also accept '1d',
+    '0x1p3' or 'NaN'). Never NULL: a NULL input gives false.
     """
     t = number_text(c)
-    return F.coalesce(is_number_text(t) & (t.try_cast("double") > F.lit(0.0)), F.lit(False))
+    return F.coalesce(t.rlike(NUMBER_SHAPE) & (t.try_cast("double") > F.lit(0.0)), F.lit(False))
 
 
 def is_positive_price(c: Column) -> Column:
@@ -87,22 +84,11 @@ def to_timestamp_ntz(c: Column) -> Column:
 
     Valid: 4-digit year, 1-2 digit month and day joined by '-' (or all by '/'), a real
     calendar day, optionally ' ' or 'T' and hh:mm[:ss[.fraction]]. A date alone is
-    midnight; fractions beyond microseconds are cut.
+    midnight; fractions beyond microseconds are cut. The shape regex admits only
+    these forms; Spark's own cast then checks the calendar (Feb 30 gives NULL).
     """
     t = trim_space(c)
-    parts = F.split(t, r"[-/ T:]")
-    sec = F.coalesce(F.get(parts, 5), F.lit("0"))
-    # keep at most six fraction digits: cut, not rounded
-    sec = F.regexp_extract(sec, r"^\d+(\.\d{0,6})?", 0).try_cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(
-        F.get(parts, 0).try_cast("int"),
-        F.get(parts, 1).try_cast("int"),
-        F.get(parts, 2).try_cast("int"),
-        F.coalesce(F.get(parts, 3).try_cast("int"), F.lit(0)),
-        F.coalesce(F.get(parts, 4).try_cast("int"), F.lit(0)),
-        sec,
-    )
-    return F.when(t.rlike(DATE_SHAPE), ts)
+    return F.when(t.rlike(DATE_SHAPE), F.translate(t, "/", "-").try_cast("timestamp_ntz"))
 
 
 def is_valid_date(c: Column) -> Column:

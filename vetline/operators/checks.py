@@ -268,7 +268,12 @@ def freshness_verdict(
     require_columns(df, [ts_column], f"freshness {table_name}.{ts_column}")
     as_of = as_of or utc_now()
     ts = parsing.to_timestamp_ntz(F.col(ts_column)) if dict(df.dtypes)[ts_column] == "string" else F.col(ts_column)
-    agg = df.agg(F.count(F.lit(1)).alias("total"), F.max(parsing.truncate_to_second(ts)).alias("latest"))
+    # parse once per row in a projection; cut the fraction off the single maximum
+    agg = (
+        df.select(ts.alias("_ts"))
+        .agg(F.count(F.lit(1)).alias("total"), F.max("_ts").alias("_max"))
+        .select("total", parsing.truncate_to_second(F.col("_max")).alias("latest"))
+    )
     as_of_lit = F.lit(as_of.replace(microsecond=0)).cast("timestamp_ntz")
     secs = F.timestamp_diff("SECOND", F.col("latest"), as_of_lit)
     age = secs.cast("decimal(38,6)") / F.lit(86400)

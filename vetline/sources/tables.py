@@ -45,9 +45,22 @@ def with_row_order(df: DataFrame) -> DataFrame:
     return df.withColumns({SOURCE_FILE: F.lit(""), SOURCE_ROW: F.monotonically_increasing_id()})
 
 
+def widen(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores.
+
+    A large table arrives as many files and splits, and is left alone (no shuffle).
+    A table packed into a single row group is read by one task, so its per-row rule
+    work is spread by a round-robin repartition. Counting splits only plans the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, base: str, table: str) -> DataFrame:
     """A raw landing table (``customers``, ``products`` or ``transactions``) with input order."""
-    return with_input_order(read_table(spark, base, RAW_TABLES[table]))
+    return widen(with_input_order(read_table(spark, base, RAW_TABLES[table])))
 
 
 def read_raw_all(spark: SparkSession, base: str) -> dict[str, DataFrame]:
