@@ -13,22 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space trimmed from both ends of a value: space, tab, LF, CR, FF, VT.
+# White space allowed around a value: space, tab, LF, CR, FF, VT (Java regex \s).
+# Spark's casts trim these themselves, so the shapes below admit them at both ends.
 SPACE_CHARS = " \t\n\r\f\u000b"
 # An underscore with a digit on each side, as in 1_000.
 DIGIT_UNDERSCORE = r"(?<=\d)_(?=\d)"
 # Optional sign, digits with optional fraction or a bare fraction, optional exponent.
-DECIMAL_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_SHAPE = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # A decimal as above, or infinity spelled inf or infinity in any case.
-NUMBER_SHAPE = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))$"
+NUMBER_SHAPE = r"^\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\s*$"
 # yyyy-m-d or yyyy/m/d (one separator throughout), then optionally ' ' or 'T' and
 # hh:mm with optional :ss and a fraction of a second.
 DATE_SHAPE = (
-    r"^\d{4}([-/])\d{1,2}\1\d{1,2}"
-    r"([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?$"
+    r"^\s*\d{4}(-\d{1,2}-\d{1,2}|/\d{1,2}/\d{1,2})"
+    r"([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?\s*$"
 )
-# Dollar signs at either end of a price.
-EDGE_DOLLARS = r"^\$+|\$+$"
 
 
 def trim_space(c: Column) -> Column:
@@ -37,9 +36,8 @@ def trim_space(c: Column) -> Column:
 
 
 def number_text(c: Column) -> Column:
-    """Trimmed text with underscores between digits removed (the regex only runs on '_')."""
-    t = trim_space(c)
-    return F.when(t.contains("_"), F.regexp_replace(t, DIGIT_UNDERSCORE, "")).otherwise(t)
+    """The text with underscores between digits removed (the regex only runs on '_')."""
+    return F.when(c.contains("_"), F.regexp_replace(c, DIGIT_UNDERSCORE, "")).otherwise(c)
 
 
 def strip_dollars(c: Column) -> Column:
@@ -47,14 +45,31 @@ def strip_dollars(c: Column) -> Column:
     return F.btrim(c, F.lit("$"))
 
 
+# Characters a finite decimal may consist of, white space included.
+DECIMAL_CHARS = "0123456789+-.eE" + SPACE_CHARS
+# Spellings of infinity (any case, white space around), as Spark's double cast reads them.
+INFINITIES = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+
+
+def is_number_text(t: Column) -> Column:
+    """True when ``t`` is a decimal (sign, digits, fraction, exponent) or an infinity.
+
+    Equivalent to matching ``NUMBER_SHAPE`` for values that Spark's double cast
+    accepts: once only sign, digit, point, exponent and space characters remain,
+    the cast admits exactly the decimal grammar (no suffixes, hex or NaN). A
+    character translation is several times cheaper than the regex.
+    """
+    only_decimal_chars = F.translate(t, DECIMAL_CHARS, "") == F.lit("")
+    return only_decimal_chars | F.lower(trim_space(t)).isin(*INFINITIES)
+
+
 def is_positive_number(c: Column) -> Column:
     """Valid positive number: a number above zero; NaN, zero, negatives, other text fail.
 
-    One shape regex guards Spark's own double cast (which would also accept '1d',
-    '0x1p3' or 'NaN'). Never NULL: a NULL input gives false.
+    Never NULL: a NULL input gives false.
     """
     t = number_text(c)
-    return F.coalesce(t.rlike(NUMBER_SHAPE) & (t.try_cast("double") > F.lit(0.0)), F.lit(False))
+    return F.coalesce((t.try_cast("double") > F.lit(0.0)) & is_number_text(t), F.lit(False))
 
 
 def is_positive_price(c: Column) -> Column:
@@ -83,12 +98,13 @@ def to_timestamp_ntz(c: Column) -> Column:
     """The timestamp a valid date names, else NULL.
 
     Valid: 4-digit year, 1-2 digit month and day joined by '-' (or all by '/'), a real
-    calendar day, optionally ' ' or 'T' and hh:mm[:ss[.fraction]]. A date alone is
-    midnight; fractions beyond microseconds are cut. The shape regex admits only
-    these forms; Spark's own cast then checks the calendar (Feb 30 gives NULL).
+    calendar day, optionally ' ' or 'T' and hh:mm[:ss[.fraction]], with white space
+    around. A date alone is midnight; fractions beyond microseconds are cut. The shape
+    regex admits only these forms; Spark's own cast then checks the calendar (Feb 30
+    gives NULL) and trims the white space.
     """
-    t = trim_space(c)
-    return F.when(t.rlike(DATE_SHAPE), F.translate(t, "/", "-").try_cast("timestamp_ntz"))
+    dashed = F.when(c.contains("/"), F.translate(c, "/", "-")).otherwise(c)
+    return F.when(c.rlike(DATE_SHAPE), dashed.try_cast("timestamp_ntz"))
 
 
 def is_valid_date(c: Column) -> Column:

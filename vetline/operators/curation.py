@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vetline.functions import parsing
 from vetline.operators import checks, suites
-from vetline.operators.joins import membership_join
+from vetline.operators.joins import keep_resolved, with_key_found
 from vetline.sources.tables import INPUT_ORDER
 
 CURATED_DDL = {
@@ -82,14 +82,21 @@ def chosen_copies(raw: DataFrame, table: str, suite=None) -> DataFrame:
     return keep_first(checks.valid_rows(raw, suite), KEYS[table])
 
 
+def parent_refs(customers: DataFrame, products: DataFrame) -> list:
+    return [
+        ("customer_id", customers, "customer_id", "_customer_found"),
+        ("product_id", products, "product_id", "_product_found"),
+    ]
+
+
 def gate(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Keep transactions whose customer and product exist in the curated parents.
 
-    Hot accounts are split off by :func:`membership_join`, so the shuffle joins stay
+    Hot accounts are looked up by broadcast and their rows salted across the
+    shuffle (:func:`vetline.operators.joins.with_key_found`), so the joins stay
     balanced however many rows one customer or product holds.
     """
-    t = membership_join(transactions, "customer_id", customers, "customer_id", "left_semi")
-    return membership_join(t, "product_id", products, "product_id", "left_semi")
+    return keep_resolved(transactions, parent_refs(customers, products))
 
 
 def curated_customers(raw: DataFrame, suite=None) -> DataFrame:
@@ -165,11 +172,10 @@ def drop_reasons(raw: dict[str, DataFrame], curated: dict[str, DataFrame] | None
         chosen = chosen_copies(df, table).agg(F.count(F.lit(1)).alias("chosen"))
         both = counts.crossJoin(F.broadcast(chosen))
         if table == "transactions":
-            ch = chosen_copies(df, table)
-            cust_ok = membership_join(ch, "customer_id", curated["customers"], "customer_id", "left_semi")
-            kept = membership_join(cust_ok, "product_id", curated["products"], "product_id", "left_semi")
-            gate_counts = cust_ok.agg(F.count(F.lit(1)).alias("cust_ok")).crossJoin(
-                F.broadcast(kept.agg(F.count(F.lit(1)).alias("kept")))
+            flagged = with_key_found(chosen_copies(df, table), parent_refs(curated["customers"], curated["products"]))
+            gate_counts = flagged.agg(
+                F.count_if(F.col("_customer_found")).alias("cust_ok"),
+                F.count_if(F.col("_customer_found") & F.col("_product_found")).alias("kept"),
             )
             both = both.crossJoin(F.broadcast(gate_counts))
             fates = [
