@@ -228,3 +228,43 @@ def quality_by_load_batch(tx: DataFrame, customers: DataFrame, products: DataFra
         F.coalesce("oc", F.lit(0)).cast("bigint").alias("orphan_customer_rows"),
         F.coalesce("op", F.lit(0)).cast("bigint").alias("orphan_product_rows"),
     )
+
+
+def hot_foreign_keys(tx: DataFrame, columns=("customer_id", "product_id"), min_share: float = 0.001) -> DataFrame:
+    """Foreign-key values holding at least ``min_share`` of all rows: column_name, value, rows, share.
+
+    One pass: (column, value) pairs counted with map-side partial aggregation.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    counts = tx.select(pairs.alias("p")).select("p.*").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    # one row per column: a bounded broadcast
+    totals = counts.groupBy("column_name").agg(F.sum("rows").alias("total"))
+    out = counts.where(F.col("value").isNotNull()).join(F.broadcast(totals), "column_name")
+    return out.where(F.col("rows") >= F.lit(min_share) * F.col("total")).select(
+        "column_name", "value", F.col("rows").cast("bigint"), (F.col("rows") / F.col("total")).cast("double").alias("share")
+    )
+
+
+def key_version_changes(df: DataFrame, table: str, key: str, columns) -> DataFrame:
+    """Per column: repeated keys, and those whose copies carry more than one value (NULL is a value).
+
+    A key's copies differ in a column exactly when min != max, or when some copies are
+    NULL and some are not -- so one grouped aggregate of min, max and count per column
+    answers every column at once, without an Expand per distinct count.
+    """
+    cols = [c for c in columns if c != key]
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, c in enumerate(cols):
+        aggs += [F.min(c).alias(f"mn{i}"), F.max(c).alias(f"mx{i}"), F.count(c).alias(f"ct{i}")]
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs).where(F.col("_n") > 1)
+    changed = [
+        F.count_if(
+            (F.col(f"mn{i}") != F.col(f"mx{i}")) | ((F.col(f"ct{i}") > 0) & (F.col(f"ct{i}") < F.col("_n")))
+        ).alias(f"ch{i}")
+        for i in range(len(cols))
+    ]
+    agg = per_key.agg(F.count(F.lit(1)).alias("repeated_keys"), *changed)
+    spec = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"ch{i}").cast("bigint").alias("changed_keys")) for i, c in enumerate(cols)])
+    return agg.select(F.lit(table).alias("table_name"), F.col("repeated_keys").cast("bigint"), F.inline(spec)).select(
+        "table_name", "column_name", "repeated_keys", "changed_keys"
+    )

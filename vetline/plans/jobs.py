@@ -166,6 +166,18 @@ def approx_distinct_keys(spark: SparkSession, base: str) -> DataFrame:
     return profiling.approx_distinct_keys(_raw(spark, base))
 
 
+def hot_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.hot_foreign_keys(tables.read_raw(spark, base, "transactions"))
+
+
+def key_version_changes(spark: SparkSession, base: str) -> DataFrame:
+    raw = _raw(spark, base)
+    out = [
+        profiling.key_version_changes(raw[t], t, suites.SUITES[t].key, suites.RAW_COLUMNS[t]) for t in runs.TABLE_ORDER
+    ]
+    return out[0].unionByName(out[1]).unionByName(out[2])
+
+
 def load_lag_by_batch(spark: SparkSession, base: str) -> DataFrame:
     return profiling.load_lag_by_batch(tables.read_raw(spark, base, "transactions"))
 

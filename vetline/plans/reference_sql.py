@@ -340,6 +340,23 @@ QUALITY_BY_LOAD_BATCH = (
     "count_if(product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM raw_products WHERE product_id IS NOT NULL)) AS orphan_product_rows "
     "FROM raw_transactions GROUP BY _loaded_at"
 )
+HOT_FOREIGN_KEYS = _union(
+    *(
+        f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS rows, count(*) / (SELECT count(*) FROM raw_transactions) AS share "
+        f"FROM raw_transactions WHERE {c} IS NOT NULL GROUP BY {c} "
+        f"HAVING count(*) >= 0.001 * (SELECT count(*) FROM raw_transactions)"
+        for c in ("customer_id", "product_id")
+    )
+)
+KEY_VERSION_CHANGES = _union(
+    *(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS repeated_keys, count_if(d > 1) AS changed_keys "
+        f"FROM (SELECT {k}, count(DISTINCT ({c},)) AS d FROM raw_{t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)"
+        for t, k in _KEYS.items()
+        for c in _CONTENT[t]
+        if c != k
+    )
+)
 APPROX_DISTINCT_KEYS = None  # estimates: checked against exact counts with a tolerance instead
 
 # ------------------------------------------------------------- history reports
@@ -488,6 +505,8 @@ def oracle_queries() -> dict[str, str]:
         "column_profile": COLUMN_PROFILE,
         "typed_raw_transactions": TYPED_RAW_TRANSACTIONS,
         "load_lag_by_batch": LOAD_LAG_BY_BATCH,
+        "hot_foreign_keys": HOT_FOREIGN_KEYS,
+        "key_version_changes": KEY_VERSION_CHANGES,
         "quality_by_load_batch": QUALITY_BY_LOAD_BATCH,
         "latest_runs": LATEST_RUNS,
         "run_history": RUN_HISTORY,
