@@ -169,15 +169,15 @@ def drop_reasons(raw: dict[str, DataFrame], curated: dict[str, DataFrame] | None
         df = raw[table]
         suite = suites.SUITES[table]
         counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(checks.any_violation(suite)).alias("invalid"))
-        chosen = chosen_copies(df, table).agg(F.count(F.lit(1)).alias("chosen"))
-        both = counts.crossJoin(F.broadcast(chosen))
         if table == "transactions":
             flagged = with_key_found(chosen_copies(df, table), parent_refs(curated["customers"], curated["products"]))
             gate_counts = flagged.agg(
+                F.count(F.lit(1)).alias("chosen"),
                 F.count_if(F.col("_customer_found")).alias("cust_ok"),
                 F.count_if(F.col("_customer_found") & F.col("_product_found")).alias("kept"),
             )
-            both = both.crossJoin(F.broadcast(gate_counts))
+            # both sides are global aggregates: one row each
+            both = counts.crossJoin(F.broadcast(gate_counts))
             fates = [
                 ("kept", F.col("kept")),
                 ("invalid", F.col("invalid")),
@@ -186,6 +186,8 @@ def drop_reasons(raw: dict[str, DataFrame], curated: dict[str, DataFrame] | None
                 ("orphan_product", F.col("cust_ok") - F.col("kept")),
             ]
         else:
+            chosen = chosen_copies(df, table).agg(F.count(F.lit(1)).alias("chosen"))
+            both = counts.crossJoin(F.broadcast(chosen))
             fates = [
                 ("kept", F.col("chosen")),
                 ("invalid", F.col("invalid")),

@@ -280,18 +280,34 @@ def daily_revenue_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 # ----------------------------------------------------------------- logged runs
 
+LOGGED_VERDICT_COLUMNS = (
+    "id",
+    "run_id",
+    "table_name",
+    "column_name",
+    "check_name",
+    "dimension",
+    "passed",
+    "total_rows",
+    "failed_rows",
+    "failure_rate",
+    "threshold",
+    "severity",
+    "message",
+)
+
 
 def raw_validation_run(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
     store = QualityStore(spark, fresh_store_root(spark, "raw-run"), history_base=base)
     runs.raw_validation_run(store, _raw(spark, base), RAW_RUN_ID, as_of)
-    return store.history("check_results").where(F.col("run_id") == RAW_RUN_ID)
+    return store.history("check_results").where(F.col("run_id") == RAW_RUN_ID).select(*LOGGED_VERDICT_COLUMNS)
 
 
 def curated_validation_run(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
     store = QualityStore(spark, fresh_store_root(spark, "curated-run"), history_base=base)
     runs.build_curated(store, _raw(spark, base))
     runs.curated_validation_run(store, CURATED_RUN_ID, as_of)
-    return store.history("check_results").where(F.col("run_id") == CURATED_RUN_ID)
+    return store.history("check_results").where(F.col("run_id") == CURATED_RUN_ID).select(*LOGGED_VERDICT_COLUMNS)
 
 
 def run_metric_points(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -146,7 +146,7 @@ def logged_run(
         first_start = (
             store.history("validation_runs").where(F.col("run_id") == run_id).select("started_at").first()
         )
-        store.log_run_event(run_id, dataset, status, first_start[0] if first_start else started, clock())
+        store.log_run_event(run_id, dataset, status, first_start[0] if first_start else started, now)
     n_anoms = store.history("anomalies").where(F.col("run_id") == run_id).count()
     return RunOutcome(dataset, run_id, status, int(n_checks), int(n_failed), int(n_anoms))
 
