@@ -300,26 +300,26 @@ LOGGED_VERDICT_COLUMNS = (
 def raw_validation_run(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
     store = QualityStore(spark, fresh_store_root(spark, "raw-run"), history_base=base)
     runs.raw_validation_run(store, _raw(spark, base), RAW_RUN_ID, as_of)
-    return store.history("check_results").where(F.col("run_id") == RAW_RUN_ID).select(*LOGGED_VERDICT_COLUMNS)
+    return store.run_rows("check_results", RAW_RUN_ID).select(*LOGGED_VERDICT_COLUMNS)
 
 
 def curated_validation_run(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
     store = QualityStore(spark, fresh_store_root(spark, "curated-run"), history_base=base)
     runs.build_curated(store, _raw(spark, base))
     runs.curated_validation_run(store, CURATED_RUN_ID, as_of)
-    return store.history("check_results").where(F.col("run_id") == CURATED_RUN_ID).select(*LOGGED_VERDICT_COLUMNS)
+    return store.run_rows("check_results", CURATED_RUN_ID).select(*LOGGED_VERDICT_COLUMNS)
 
 
 def run_metric_points(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
     store = QualityStore(spark, fresh_store_root(spark, "raw-run"), history_base=base)
     runs.raw_validation_run(store, _raw(spark, base), RAW_RUN_ID, as_of)
-    return store.history("metrics_timeseries").where(F.col("run_id") == RAW_RUN_ID)
+    return store.run_rows("metrics_timeseries", RAW_RUN_ID)
 
 
 def run_anomaly_rows(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
     store = QualityStore(spark, fresh_store_root(spark, "raw-run"), history_base=base)
     runs.raw_validation_run(store, _raw(spark, base), RAW_RUN_ID, as_of)
-    return store.history("anomalies").where(F.col("run_id") == RAW_RUN_ID)
+    return store.run_rows("anomalies", RAW_RUN_ID)
 
 
 # ------------------------------------------------------------ history reports

@@ -14,6 +14,7 @@ then finish) and folded back to one row per run on read.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,18 @@ HISTORY_DDL = {
     ),
 }
 RUN_EVENT_DDL = HISTORY_DDL["validation_runs"] + ", event int"
+# Appended history is partitioned by a bucket of the run id, so reading one run's rows
+# (restart checks, read-back after a write) prunes to 1/RUN_BUCKETS of the history.
+RUN_BUCKETS = 64
+BUCKET = "run_bucket"
+
+
+def run_bucket(run_id: str) -> int:
+    return zlib.crc32(run_id.encode("utf-8")) % RUN_BUCKETS
+
+
+def _columns(ddl: str) -> list[str]:
+    return [c.split(" ")[0] for c in ddl.split(", ")]
 RAW_DDL = {
     t: ", ".join(f"{c} string" for c in cols) + ", _loaded_at timestamp_ntz"
     for t, cols in {
@@ -87,13 +100,13 @@ class QualityStore:
             if base is not None:
                 parts.append(base)
         if name == "validation_runs":
-            events = self._read(self.path("history", "run_events"), RUN_EVENT_DDL)
+            events = self._read(self.path("history", "run_events"), f"{RUN_EVENT_DDL}, {BUCKET} int")
             if events is not None:
                 parts.append(fold_runs(events))
         else:
-            mine = self._read(self.path("history", name), ddl)
+            mine = self._read(self.path("history", name), f"{ddl}, {BUCKET} int")
             if mine is not None:
-                parts.append(mine)
+                parts.append(mine.select(*_columns(ddl)))
         if not parts:
             return self._empty(ddl)
         out = parts[0]
@@ -104,10 +117,18 @@ class QualityStore:
     def runs(self) -> DataFrame:
         return self.history("validation_runs")
 
-    def append(self, name: str, df: DataFrame) -> None:
-        df.select(*[c.split(" ")[0] for c in HISTORY_DDL[name].split(", ")]).write.mode("append").parquet(
-            self.path("history", name)
-        )
+    def run_rows(self, name: str, run_id: str) -> DataFrame:
+        """Rows this store appended for ``run_id`` (one bucket partition is read)."""
+        ddl = RUN_EVENT_DDL if name == "run_events" else HISTORY_DDL[name]
+        df = self._read(self.path("history", name), f"{ddl}, {BUCKET} int")
+        if df is None:
+            return self._empty(ddl)
+        return df.where((F.col(BUCKET) == run_bucket(run_id)) & (F.col("run_id") == run_id)).select(*_columns(ddl))
+
+    def append(self, name: str, df: DataFrame, run_id: str) -> None:
+        """Append rows of one run to history table ``name``."""
+        out = df.select(*_columns(HISTORY_DDL[name])).withColumn(BUCKET, F.lit(run_bucket(run_id)))
+        out.write.mode("append").partitionBy(BUCKET).parquet(self.path("history", name))
 
     def log_run_event(
         self,
@@ -118,10 +139,10 @@ class QualityStore:
         finished_at: dt.datetime | None = None,
     ) -> None:
         event = 0 if finished_at is None else 1
-        row = [(run_id, started_at, finished_at, dataset, status, event)]
-        self.spark.createDataFrame(row, RUN_EVENT_DDL).coalesce(1).write.mode("append").parquet(
-            self.path("history", "run_events")
-        )
+        row = [(run_id, started_at, finished_at, dataset, status, event, run_bucket(run_id))]
+        self.spark.createDataFrame(row, f"{RUN_EVENT_DDL}, {BUCKET} int").coalesce(1).write.mode("append").partitionBy(
+            BUCKET
+        ).parquet(self.path("history", "run_events"))
 
     def max_id(self, name: str) -> int:
         """Largest stored id of ``check_results`` or ``anomalies`` (0 if none)."""
@@ -129,14 +150,13 @@ class QualityStore:
         return int(v or 0)
 
     def has_run_rows(self, name: str, run_id: str) -> bool:
-        """Whether this store already appended rows of ``run_id`` to history table ``name``."""
+        """Whether this store already appended rows of ``run_id`` to history table ``name``.
+
+        For ``validation_runs`` this means the run's finish event.
+        """
         if name == "validation_runs":
-            df = self._read(self.path("history", "run_events"), RUN_EVENT_DDL)
-            if df is None:
-                return False
-            return not df.where((F.col("run_id") == run_id) & (F.col("event") == 1)).isEmpty()
-        df = self._read(self.path("history", name), HISTORY_DDL[name])
-        return df is not None and not df.where(F.col("run_id") == run_id).isEmpty()
+            return not self.run_rows("run_events", run_id).where(F.col("event") == 1).isEmpty()
+        return not self.run_rows(name, run_id).isEmpty()
 
     # ----------------------------------------------------------------- layers
     def write_raw(self, table: str, df: DataFrame) -> None:
