@@ -28,11 +28,32 @@ def daily_volume(df: DataFrame, ts_column: str = "transaction_ts") -> DataFrame:
 
 
 def series_stats(series: DataFrame, value: str) -> DataFrame:
-    """One row: points, mean and population standard deviation of ``value``."""
-    v = F.col(value).cast("double")
-    return series.agg(
-        F.count(F.lit(1)).alias("points"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("stddev")
-    )
+    """One row: points, mean and population standard deviation of ``value``.
+
+    Integer and decimal series use exact moments -- n, sum(x) and sum(x * x) in
+    decimal arithmetic -- and convert once to double:
+    ``mean = sum / n`` and ``var = (n * sum(x * x) - sum(x)^2) / n^2``. The result
+    does not depend on how rows were partitioned or in which order partial sums
+    merged, so reruns and other engines agree to the last bit. Double series are
+    taken in millionths (rounded once, deterministically) and treated the same way.
+    """
+    dtype = dict(series.dtypes)[value]
+    exact = dtype in ("tinyint", "smallint", "int", "bigint") or dtype.startswith("decimal")
+    # doubles are taken in exact millionths (deterministic rounding, then integer moments)
+    unit = 1.0 if exact else 1e6
+    if exact:
+        x = F.col(value) if dtype.startswith("decimal") else F.col(value).cast("decimal(38,0)")
+    else:
+        x = F.round(F.col(value) * F.lit(unit)).cast("decimal(38,0)")
+    agg = series.agg(F.count(F.lit(1)).alias("points"), F.sum(x).alias("_s1"), F.sum(x * x).alias("_s2"))
+    n = F.col("points")
+    num = n.cast("decimal(20,0)") * F.col("_s2") - F.col("_s1") * F.col("_s1")
+    var = num.cast("double") / (n.cast("double") * n.cast("double"))
+    mean = F.col("_s1").cast("double") / n.cast("double")
+    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
+    if not exact:
+        mean, sd = mean / F.lit(unit), sd / F.lit(unit)
+    return agg.select("points", mean.alias("mean"), F.when(n > 0, sd).alias("stddev"))
 
 
 def zscores(series: DataFrame, value: str = "rows") -> DataFrame:

@@ -224,9 +224,11 @@ def daily_series_latest(metrics: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def expected_band(daily: DataFrame) -> DataFrame:
-    v = F.col("metric_value")
-    agg = daily.agg(F.count(F.lit(1)).alias("points"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("stddev"))
-    return agg.where(F.col("points") > 0).select(
+    """points, mean, population stddev, low and high = mean -/+ 3 stddev; no row when empty."""
+    from vetline.operators.anomalies import series_stats
+
+    stats = series_stats(daily, "metric_value")
+    return stats.where(F.col("points") > 0).select(
         F.col("points").cast("bigint"),
         "mean",
         "stddev",

@@ -205,7 +205,9 @@ DAILY_VOLUME = (
     f"WHERE {_TX_TS} IS NOT NULL GROUP BY 1"
 )
 VOLUME_ZSCORE = (
-    f"WITH d AS ({DAILY_VOLUME}), s AS (SELECT avg(rows) AS mean, stddev_pop(rows) AS sd FROM d) "
+    f"WITH d AS ({DAILY_VOLUME}), s AS (SELECT CAST(sum(rows) AS DOUBLE) / count(*) AS mean, "
+    "sqrt(greatest(CAST(count(*) * sum(CAST(rows AS HUGEINT) * rows) - sum(CAST(rows AS HUGEINT)) * sum(CAST(rows AS HUGEINT)) AS DOUBLE) "
+    "/ (CAST(count(*) AS DOUBLE) * CAST(count(*) AS DOUBLE)), 0)) AS sd FROM d) "
     "SELECT day, rows, mean, sd AS stddev, (rows - mean) / sd AS z FROM d, s WHERE sd > 0"
 )
 VOLUME_ANOMALIES = (
@@ -425,9 +427,11 @@ DAILY_SERIES_LATEST = (
     "(PARTITION BY m.captured_at ORDER BY r.started_at DESC, m.run_id DESC, m.metric_value DESC) = 1"
 )
 EXPECTED_BAND = (
-    f"SELECT count(*) AS points, avg(metric_value) AS mean, stddev_pop(metric_value) AS stddev, "
-    f"avg(metric_value) - 3 * stddev_pop(metric_value) AS low, avg(metric_value) + 3 * stddev_pop(metric_value) AS high "
-    f"FROM ({DAILY_SERIES_LATEST}) HAVING count(*) > 0"
+    f"WITH d AS (SELECT CAST(round(metric_value * 1000000.0) AS HUGEINT) AS x FROM ({DAILY_SERIES_LATEST})), "
+    "s AS (SELECT count(*) AS points, CAST(sum(x) AS DOUBLE) / count(*) / 1000000.0 AS mean, "
+    "sqrt(greatest(CAST(count(*) * sum(x * x) - sum(x) * sum(x) AS DOUBLE) / (CAST(count(*) AS DOUBLE) * CAST(count(*) AS DOUBLE)), 0)) "
+    "/ 1000000.0 AS stddev FROM d) "
+    "SELECT points, mean, stddev, mean - 3 * stddev AS low, mean + 3 * stddev AS high FROM s WHERE points > 0"
 )
 ANOMALY_MARKERS = (
     f"SELECT captured_at, metric_value FROM ({DAILY_SERIES_LATEST}) WHERE metric_value IN "
