@@ -223,3 +223,23 @@ def test_iqr_fences(spark):
     out = A.iqr_anomalies(daily).collect()
     # q1 = 11.25 and q3 = 13.75 (positions 1.25 and 3.75), iqr 2.5
     assert [(r.rows, r.low, r.high) for r in out] == [(100, 7.5, 17.5)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    df = raw(spark, "transactions", {"transaction_ts": "2026-03-08 02:30:00"}, {"transaction_id": "T2", "transaction_ts": "2026-03-09 10:00:00.5"})
+    as_of = dt.datetime(2026, 3, 10, 2, 30, 0)
+
+    def run():
+        v = checks.freshness_verdict(df, "transaction_ts", as_of).first()
+        days = sorted(tuple(r) for r in A.daily_volume(df).collect())
+        typed = sorted(r.transaction_ts for r in curation.type_transactions(df).collect())
+        return v.message, days, typed
+
+    before = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert run() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before[0] == "latest transaction 0.7d old, threshold 2d"

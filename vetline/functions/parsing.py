@@ -117,6 +117,11 @@ def to_date(c: Column) -> Column:
     return to_timestamp_ntz(c).cast("date")
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp-without-zone literal from a naive ``datetime``, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def truncate_to_second(ts: Column) -> Column:
     """Drop the fraction of a second from a timestamp without a zone."""
     return F.make_timestamp_ntz(

@@ -274,7 +274,7 @@ def freshness_verdict(
         .agg(F.count(F.lit(1)).alias("total"), F.max("_ts").alias("_max"))
         .select("total", parsing.truncate_to_second(F.col("_max")).alias("latest"))
     )
-    as_of_lit = F.lit(as_of.replace(microsecond=0)).cast("timestamp_ntz")
+    as_of_lit = parsing.ntz_literal(as_of.replace(microsecond=0))
     secs = F.timestamp_diff("SECOND", F.col("latest"), as_of_lit)
     age = secs.cast("decimal(38,6)") / F.lit(86400)
     passed = F.col("latest").isNotNull() & (age <= F.lit(max_days))

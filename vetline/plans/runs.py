@@ -80,7 +80,7 @@ def number_verdicts(verdicts: DataFrame, run_id: str, first_id: int) -> DataFram
 def metric_points(verdicts: DataFrame, daily: DataFrame, run_id: str, now: dt.datetime) -> DataFrame:
     """row_count and check_failure_rate per table at ``now``, then the daily counts."""
     tm = history.table_metrics(verdicts.withColumn("run_id", F.lit(run_id))).select(
-        "run_id", "table_name", "metric_name", "metric_value", F.lit(now).cast("timestamp_ntz").alias("captured_at")
+        "run_id", "table_name", "metric_name", "metric_value", parsing.ntz_literal(now).alias("captured_at")
     )
     return tm.unionByName(A.daily_count_points(daily, run_id))
 
@@ -97,7 +97,7 @@ def anomaly_rows(daily: DataFrame, run_id: str, now: dt.datetime, first_id: int)
         "expected_low",
         "expected_high",
         "z_score",
-        F.lit(now).cast("timestamp_ntz").alias("detected_at"),
+        parsing.ntz_literal(now).alias("detected_at"),
     )
 
 
