@@ -119,15 +119,21 @@ def logged_run(
     doubles history.
     """
     started = clock()
-    if not store.has_run_rows("validation_runs", run_id):
+    # a run id seen before means a restart: skip whatever that attempt already stored
+    resumed = not store.run_rows("run_events", run_id).isEmpty()
+
+    def stored_already(name: str) -> bool:
+        return resumed and store.has_run_rows(name, run_id)
+
+    if not stored_already("validation_runs"):
         store.log_run_event(run_id, dataset, "running", started)
-    if not store.has_run_rows("check_results", run_id):
+    if not stored_already("check_results"):
         first = store.max_id("check_results") + 1
         store.append("check_results", number_verdicts(verdicts, run_id, first).coalesce(1), run_id)
     stored = store.run_rows("check_results", run_id)
     now = clock()
     daily = A.daily_volume(tx, "transaction_ts")
-    if not store.has_run_rows("metrics_timeseries", run_id):
+    if not stored_already("metrics_timeseries"):
         store.append("metrics_timeseries", metric_points(stored, daily, run_id, now).coalesce(1), run_id)
     # the daily counts just logged are the series the anomalies are scored on
     logged_daily = (
@@ -135,14 +141,14 @@ def logged_run(
         .where(F.col("metric_name") == "daily_transaction_count")
         .select(F.col("captured_at").cast("date").alias("day"), F.col("metric_value").cast("bigint").alias("rows"))
     )
-    if not store.has_run_rows("anomalies", run_id):
+    if not stored_already("anomalies"):
         first = store.max_id("anomalies") + 1
         store.append("anomalies", anomaly_rows(logged_daily, run_id, now, first).coalesce(1), run_id)
     st = history.run_status(stored).first()
     status = st["status"] if st else "passed"
     n_checks = st["checks"] if st else 0
     n_failed = st["failed"] if st else 0
-    if not store.has_run_rows("validation_runs", run_id):
+    if not stored_already("validation_runs"):
         first_start = store.run_rows("run_events", run_id).agg(F.min("started_at")).first()
         store.log_run_event(run_id, dataset, status, first_start[0] or started, now)
     n_anoms = store.run_rows("anomalies", run_id).count()
