@@ -105,3 +105,95 @@ def test_stream_curation_equals_batch(spark, base, expected):
 
     got = _rows(stream_jobs.stream_curate_transactions(spark, base))
     assert got == _pd_rows(expected["transactions"])
+
+
+def _zs(values: dict, k: float = 3.0):
+    """Days with |z| > k over a {day: value} series (population deviation), plain Python."""
+    import statistics
+
+    if not values:
+        return {}
+    xs = [float(v) for v in values.values()]
+    mean, sd = statistics.fmean(xs), statistics.pstdev(xs)
+    if sd == 0:
+        return {}
+    return {d: (float(v) - mean) / sd for d, v in values.items() if abs((float(v) - mean) / sd) > k}
+
+
+def test_curated_row_counts(spark, base, expected):
+    got = {r.table_name: r.row_count for r in jobs.curated_row_counts(spark, base).collect()}
+    assert got == {t: len(p) for t, p in expected.items()}
+
+
+def test_curated_volume_and_revenue_anomalies(spark, base, expected):
+    tx = expected["transactions"]
+    days = tx.transaction_ts.map(lambda t: t.date())
+    counts = days.value_counts().to_dict()
+    want = _zs(counts)
+    got = {r.day: r.z_score for r in jobs.curated_volume_anomalies(spark, base).collect()}
+    assert set(got) == set(want) and all(abs(got[d] - want[d]) < 1e-9 for d in got)
+    revenue = {}
+    for d, amt in zip(days, tx.total_amount):
+        revenue[d] = revenue.get(d, 0) + (amt if amt is not None else 0)
+    want = _zs(revenue)
+    got = {r.day: (r.revenue, r.z_score) for r in jobs.daily_revenue_anomalies(spark, base).collect()}
+    assert set(got) == set(want)
+    assert all(got[d][0] == revenue[d] and abs(got[d][1] - want[d]) < 1e-9 for d in got)
+
+
+def test_write_guard_on_valid_rows(spark, base):
+    raw = {t: brute.load(f"{base}/raw_{t}.parquet") for t in ("customers", "products", "transactions")}
+    valid = {
+        "customers": raw["customers"][[brute.customer_valid(r) for r in raw["customers"].itertuples()]],
+        "products": raw["products"][[brute.product_valid(r) for r in raw["products"].itertuples()]],
+        "transactions": raw["transactions"][[brute.transaction_valid(r) for r in raw["transactions"].itertuples()]],
+    }
+    keys = {"customers": "customer_id", "products": "product_id", "transactions": "transaction_id"}
+    want = {}
+    for t, df in valid.items():
+        counts = df[keys[t]].value_counts()
+        dup = int(counts[counts > 1].sum())
+        if dup:
+            want[(t, keys[t], "primary_key")] = dup
+    got = {(r.table_name, r.column_name, r.rule): r.violating_rows for r in jobs.curated_write_guard(spark, base).collect()}
+    assert got == want
+
+
+def test_drop_reason_fates(spark, base, expected):
+    raw = {t: brute.load(f"{base}/raw_{t}.parquet") for t in ("customers", "products", "transactions")}
+    t = raw["transactions"]
+    ok = t[[brute.transaction_valid(r) for r in t.itertuples()]]
+    chosen = brute.first_per_key(ok, "transaction_id")
+    cust_ok = chosen[chosen.customer_id.isin(set(expected["customers"].customer_id))]
+    kept = cust_ok[cust_ok.product_id.isin(set(expected["products"].product_id))]
+    want = {
+        "kept": len(kept),
+        "invalid": len(t) - len(ok),
+        "duplicate": len(ok) - len(chosen),
+        "orphan_customer": len(chosen) - len(cust_ok),
+        "orphan_product": len(cust_ok) - len(kept),
+    }
+    got = {r.fate: r.rows for r in jobs.curation_drop_reasons(spark, base).collect() if r.table_name == "transactions"}
+    assert got == {k: v for k, v in want.items() if v > 0}
+
+
+def test_gate_effectiveness(spark, base, expected):
+    import duckdb
+
+    con = duckdb.connect()
+    latest = dict(
+        con.sql(
+            f"SELECT table_name, metric_value FROM read_parquet('{base}/metrics_timeseries.parquet') "
+            f"WHERE metric_name = 'row_count' AND run_id IN (SELECT run_id FROM read_parquet('{base}/validation_runs.parquet') "
+            "WHERE dataset = 'raw') QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY captured_at DESC, metric_value DESC) = 1"
+        ).fetchall()
+    )
+    for r in jobs.gate_effectiveness(spark, base).collect():
+        cur = len(expected[r.table_name])
+        raw = latest.get(r.table_name)
+        assert r.curated == cur and r.raw == raw
+        if raw:
+            from decimal import ROUND_HALF_UP, Decimal
+
+            pct = float(Decimal(100 * (raw - cur) / raw).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+            assert r.dropped == raw - cur and r.dropped_pct == pct
