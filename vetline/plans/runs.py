@@ -189,21 +189,26 @@ class CuratedWriteRefused(RuntimeError):
 def build_curated(store: QualityStore, raw: dict[str, DataFrame], suite_map=None) -> DataFrame:
     """Build, guard and replace the three curated tables; parents before transactions.
 
-    Each table is checkpointed to the shared folder once (lineage cut, survives lost
-    executors), the guard reads the checkpoints, and only when no table breaks its
-    key or not-null rules are the tables written. Returns per-table raw, curated and
-    dropped counts.
+    Each table is written once, as Parquet, into its slot that is not live (the
+    written parents cut the lineage for the transaction gate). The guard reads only
+    the key and required columns of what was written; only when no table breaks its
+    key or not-null rules do all three go live together. A refused build leaves the
+    live tables untouched. Returns per-table raw, curated and dropped counts.
     """
     s = suite_map or suites.SUITES
-    cust = curation.curated_customers(raw["customers"], s["customers"]).checkpoint()
-    prod = curation.curated_products(raw["products"], s["products"]).checkpoint()
-    tx = curation.curated_transactions(raw["transactions"], cust, prod, s["transactions"]).checkpoint()
-    frames = {"customers": cust, "products": prod, "transactions": tx}
+    slots = {
+        "customers": store.stage_curated("customers", curation.curated_customers(raw["customers"], s["customers"])),
+        "products": store.stage_curated("products", curation.curated_products(raw["products"], s["products"])),
+    }
+    cust = store.staged("customers", slots["customers"])
+    prod = store.staged("products", slots["products"])
+    tx = curation.curated_transactions(raw["transactions"], cust, prod, s["transactions"])
+    slots["transactions"] = store.stage_curated("transactions", tx)
+    frames = {t: store.staged(t, slots[t]) for t in TABLE_ORDER}
     bad = curation.write_guard(frames).collect()
     if bad:
         raise CuratedWriteRefused(f"curated write refused: {[r.asDict() for r in bad]}")
-    for t in TABLE_ORDER:
-        store.write_curated(t, frames[t])
+    store.publish_curated(slots)
     return curation_counts(raw, {t: store.curated(t) for t in TABLE_ORDER})
 
 

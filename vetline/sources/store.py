@@ -2,9 +2,10 @@
 
 Layout under one root::
 
-    raw/<table>        replaced in full by each ingest
-    curated/<table>    replaced in full by each curation (after the write guard)
-    history/<name>     appended: run events, verdicts, metric points, anomalies
+    raw/<table>                 replaced in full by each ingest
+    curated/<table>/slot_a|b    two slots per table; each build overwrites the slot not live
+    curated/_live               appended pointer rows naming the live slot of each table
+    history/<name>/run_bucket=  appended: run events, verdicts, metric points, anomalies
 
 History written earlier elsewhere can be attached read-only as ``history_base``;
 reads return both. Parquet has no UPDATE, so a run is logged as events (start,
@@ -175,12 +176,51 @@ class QualityStore:
             out[t] = df
         return out
 
+    # Curated tables live in two slots each; a tiny append-only pointer table names the
+    # live slot. A build writes into the other slot, is checked there, and goes live for
+    # all tables at once with one pointer append -- readers never see a half-built table.
+    POINTER_DDL = "table_name string, slot string, version bigint"
+
+    def _pointer(self) -> DataFrame | None:
+        return self._read(self.path("curated", "_live"), self.POINTER_DDL)
+
+    def live_slots(self) -> dict[str, str]:
+        ptr = self._pointer()
+        if ptr is None:
+            return {}
+        # one row per curated table
+        rows = ptr.groupBy("table_name").agg(F.max_by("slot", "version").alias("slot")).collect()
+        return {r.table_name: r.slot for r in rows}
+
+    def _slot_path(self, table: str, slot: str) -> str:
+        return self.path("curated", table, f"slot_{slot}")
+
+    def stage_curated(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` into the slot of ``table`` that is not live; returns that slot."""
+        slot = "b" if self.live_slots().get(table) == "a" else "a"
+        df.write.mode("overwrite").parquet(self._slot_path(table, slot))
+        return slot
+
+    def staged(self, table: str, slot: str) -> DataFrame:
+        return self.spark.read.schema(CURATED_DDL[table]).parquet(self._slot_path(table, slot))
+
+    def publish_curated(self, slots: dict[str, str]) -> None:
+        """Make the given slots live, all in one append to the pointer table."""
+        ptr = self._pointer()
+        version = 1 + int((ptr.agg(F.max("version")).first()[0] if ptr is not None else 0) or 0)
+        rows = [(t, s, version) for t, s in slots.items()]
+        self.spark.createDataFrame(rows, self.POINTER_DDL).coalesce(1).write.mode("append").parquet(
+            self.path("curated", "_live")
+        )
+
     def write_curated(self, table: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path("curated", table))
+        self.publish_curated({table: self.stage_curated(table, df)})
 
     def curated(self, table: str) -> DataFrame:
-        df = self._read(self.path("curated", table), CURATED_DDL[table])
-        return df if df is not None else self._empty(CURATED_DDL[table])
+        slot = self.live_slots().get(table)
+        if slot is None:
+            return self._empty(CURATED_DDL[table])
+        return self.staged(table, slot)
 
 
 def fold_runs(events: DataFrame) -> DataFrame:
