@@ -22,6 +22,7 @@ from vetline.functions.verdicts import (
     rows_failed_message,
     verdict,
 )
+from vetline.operators.joins import keep_resolved
 from vetline.operators.rules import CONSISTENCY, TIMELINESS, Rule, Suite
 
 ORDER_COLUMN = "rule_order"
@@ -177,7 +178,8 @@ def failure_cases(df: DataFrame, suite: Suite) -> DataFrame:
             .where(F.col("n") > 1)
             .select(F.col(r.column).alias("_k"))
         )
-        dups = df.join(keys, F.col(r.column) == F.col("_k"), "left_semi").select(
+        # a repeated key may hold a large share of the rows: look it up skew-safely
+        dups = keep_resolved(df, [(r.column, keys, "_k", "_repeated")]).select(
             F.col(key).alias("row_key"),
             F.lit(r.column).alias("column_name"),
             F.lit(r.check_name).alias("check_name"),
