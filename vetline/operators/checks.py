@@ -117,11 +117,6 @@ def drop_order(df: DataFrame) -> DataFrame:
     return df.select(*VERDICT_COLUMNS)
 
 
-def violation_flags(df: DataFrame, suite: Suite) -> list[tuple[Rule, Column]]:
-    """(rule, never-NULL flag) for every gating row rule of the suite."""
-    return [(r, r.flag(F.col(r.column))) for r in suite.gating_rules()]
-
-
 def any_violation(suite: Suite) -> Column:
     flags = [r.flag(F.col(r.column)) for r in suite.gating_rules()]
     out = F.lit(False)

@@ -31,7 +31,6 @@ RESULT_COLUMNS = (
     "severity",
     "message",
 )
-RUN_COLUMNS = ("run_id", "dataset", "status", "started_at", "finished_at")
 
 
 def _count_by_run(df: DataFrame, name: str, failed: bool = False) -> DataFrame:

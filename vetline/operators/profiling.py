@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from vetline.functions import parsing
 from vetline.operators import checks, suites
 from vetline.operators.rules import Suite
-from vetline.sources.tables import LOADED_AT, SOURCE_FILE, SOURCE_ROW
-
-INTERNAL = (SOURCE_FILE, SOURCE_ROW)
+from vetline.sources.tables import LOADED_AT
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
