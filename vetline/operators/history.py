@@ -384,3 +384,25 @@ def latest_verdict_per_check(results: DataFrame, runs: DataFrame) -> DataFrame:
         "b.failure_rate",
         "b.severity",
     )
+
+
+def null_rate_trend(results: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each logged null-rate verdict with its run: the NULL share against its tolerance.
+
+    One row per null_rate verdict of a known run: dataset, table_name, column_name, run_id,
+    started_at, null_share = failed_rows / total_rows (unrounded; NULL without rows),
+    threshold and headroom = threshold - null_share, so a tolerance being approached shows
+    before the verdict fails.
+    """
+    r = results.where(F.col("check_name") == "null_rate").join(runs.select("run_id", "dataset", "started_at"), "run_id")
+    share = F.when(F.col("total_rows") > 0, F.col("failed_rows") / F.col("total_rows")).cast("double")
+    return r.select(
+        "dataset",
+        "table_name",
+        "column_name",
+        "run_id",
+        "started_at",
+        share.alias("null_share"),
+        "threshold",
+        (F.col("threshold") - share).alias("headroom"),
+    )

@@ -419,3 +419,7 @@ def check_failure_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_verdict_per_check(spark: SparkSession, base: str) -> DataFrame:
     return history.latest_verdict_per_check(_hist(spark, base, "check_results"), _hist(spark, base, "validation_runs"))
+
+
+def null_rate_trend(spark: SparkSession, base: str) -> DataFrame:
+    return history.null_rate_trend(_hist(spark, base, "check_results"), _hist(spark, base, "validation_runs"))

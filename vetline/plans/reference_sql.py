@@ -482,6 +482,13 @@ LATEST_VERDICT_PER_CHECK = (
     "ORDER BY r.started_at DESC, c.id DESC) = 1"
 )
 
+NULL_RATE_TREND = (
+    "SELECT r.dataset, c.table_name, c.column_name, c.run_id, r.started_at, "
+    "CASE WHEN c.total_rows > 0 THEN c.failed_rows / c.total_rows END AS null_share, c.threshold, "
+    "c.threshold - CASE WHEN c.total_rows > 0 THEN c.failed_rows / c.total_rows END AS headroom "
+    "FROM check_results c JOIN validation_runs r USING (run_id) WHERE c.check_name = 'null_rate'"
+)
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every job that has one."""
@@ -534,6 +541,7 @@ def oracle_queries() -> dict[str, str]:
         "row_count_changes": ROW_COUNT_CHANGES,
         "check_failure_trend": CHECK_FAILURE_TREND,
         "latest_verdict_per_check": LATEST_VERDICT_PER_CHECK,
+        "null_rate_trend": NULL_RATE_TREND,
     }
     # the stream jobs end in the same state as their batch forms
     names["stream_transaction_verdicts"] = TRANSACTIONS_VERDICTS
