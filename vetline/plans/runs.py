@@ -112,6 +112,7 @@ def logged_run(
     tx: DataFrame,
     run_id: str,
     clock: Clock,
+    n_verdicts: int,
 ) -> RunOutcome:
     """Log one run: start event, verdicts, metrics, anomalies, finish event.
 
@@ -128,7 +129,7 @@ def logged_run(
     if not stored_already("validation_runs"):
         store.log_run_event(run_id, dataset, "running", started)
     if not stored_already("check_results"):
-        first = store.max_id("check_results") + 1
+        first = store.reserve_ids("check_results", run_id, n_verdicts)
         store.append("check_results", number_verdicts(verdicts, run_id, first).coalesce(1), run_id)
     stored = store.run_rows("check_results", run_id)
     now = clock()
@@ -142,7 +143,9 @@ def logged_run(
         .select(F.col("captured_at").cast("date").alias("day"), F.col("metric_value").cast("bigint").alias("rows"))
     )
     if not stored_already("anomalies"):
-        first = store.max_id("anomalies") + 1
+        # the flagged days are few (one row per day at most): count them, reserve, append
+        n_days = A.volume_anomalies(logged_daily).count()
+        first = store.reserve_ids("anomalies", run_id, n_days)
         store.append("anomalies", anomaly_rows(logged_daily, run_id, now, first).coalesce(1), run_id)
     st = history.run_status(stored).first()
     status = st["status"] if st else "passed"
@@ -166,7 +169,9 @@ def raw_validation_run(
     """Validate the raw layer once and log it (34 verdicts, metrics, anomalies, status)."""
     run_id = run_id or str(uuid.uuid4())
     as_of = as_of or clock()
-    return logged_run(store, "raw", raw_verdicts(raw, as_of, suite_map), raw["transactions"], run_id, clock)
+    s = suite_map or suites.SUITES
+    n = sum(len(s[t].rules) for t in TABLE_ORDER) + len(suites.FOREIGN_KEYS) + 1
+    return logged_run(store, "raw", raw_verdicts(raw, as_of, suite_map), raw["transactions"], run_id, clock, n)
 
 
 def curated_validation_run(
@@ -179,7 +184,8 @@ def curated_validation_run(
     run_id = run_id or str(uuid.uuid4())
     as_of = as_of or clock()
     cur = {t: store.curated(t) for t in TABLE_ORDER}
-    return logged_run(store, "curated", curated_verdicts(cur, as_of), cur["transactions"], run_id, clock)
+    n = len(suites.FOREIGN_KEYS) + 1
+    return logged_run(store, "curated", curated_verdicts(cur, as_of), cur["transactions"], run_id, clock, n)
 
 
 class CuratedWriteRefused(RuntimeError):

@@ -145,11 +145,31 @@ class QualityStore:
             BUCKET
         ).parquet(self.path("history", "run_events"))
 
+    ID_LEDGER_DDL = "name string, run_id string, last_id bigint"
+
     def max_id(self, name: str) -> int:
-        """Largest stored id of ``check_results`` or ``anomalies`` (0 if none)."""
+        """Largest id of ``check_results`` or ``anomalies`` taken so far (0 if none).
+
+        Ids are reserved in a small ledger before rows are appended, so after the
+        first run this reads a few rows per run, not the whole history.
+        """
+        ledger = self._read(self.path("history", "_ids"), self.ID_LEDGER_DDL)
+        if ledger is not None:
+            v = ledger.where(F.col("name") == name).agg(F.max("last_id")).first()[0]
+            if v is not None:
+                return int(v)
         v = self.history(name).agg(F.max("id")).first()[0]
         return int(v or 0)
 
+    def reserve_ids(self, name: str, run_id: str, count: int) -> int:
+        """Reserve ``count`` ids for a run; returns the first. A crash leaves a gap, never a clash."""
+        first = self.max_id(name) + 1
+        row = [(name, run_id, first + count - 1)]
+        self.spark.createDataFrame(row, self.ID_LEDGER_DDL).coalesce(1).write.mode("append").parquet(
+            self.path("history", "_ids")
+        )
+        return first
+
     def has_run_rows(self, name: str, run_id: str) -> bool:
         """Whether this store already appended rows of ``run_id`` to history table ``name``.
 
