@@ -27,7 +27,7 @@ def test_scans_do_not_grow_with_rules(spark, sf001):
 
 
 def test_keep_first_limits_before_the_shuffle(spark, sf001):
-    df = tables.read_raw(spark, sf001, "transactions")
+    df = tables.read_raw(spark, sf001, "transactions", ordered=True)
     plan = _plan(curation.keep_first(df, "transaction_id"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
@@ -36,3 +36,8 @@ def test_filters_reach_the_scan(spark, sf001):
     df = tables.read_raw(spark, sf001, "transactions")
     plan = _plan(checks.valid_rows(df, suites.TRANSACTIONS).select("transaction_id"))
     assert "PushedFilters: [IsNotNull(transaction_id)" in plan
+
+
+def test_lean_scans_read_no_row_index(spark, sf001):
+    plan = _plan(checks.evaluate_suite(tables.read_raw(spark, sf001, "transactions"), suites.TRANSACTIONS))
+    assert "row_index" not in plan

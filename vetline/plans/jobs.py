@@ -26,8 +26,8 @@ RAW_RUN_ID = "00000000-0000-4000-8000-00000000000a"
 CURATED_RUN_ID = "00000000-0000-4000-8000-00000000000b"
 
 
-def _raw(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return tables.read_raw_all(spark, base)
+def _raw(spark: SparkSession, base: str, ordered: bool = False) -> dict[str, DataFrame]:
+    return tables.read_raw_all(spark, base, ordered)
 
 
 def _hist(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -193,7 +193,7 @@ def typed_raw_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedupe_keep_first(spark: SparkSession, base: str) -> DataFrame:
-    raw = tables.read_raw(spark, base, "transactions")
+    raw = tables.read_raw(spark, base, "transactions", ordered=True)
     return tables.business(curation.keep_first(raw, "transaction_id"))
 
 
@@ -225,7 +225,7 @@ def volume_iqr_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _curated_frames(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return curation.curate_all(_raw(spark, base))
+    return curation.curate_all(_raw(spark, base, ordered=True))
 
 
 def _write_one(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
@@ -235,24 +235,24 @@ def _write_one(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
 
 
 def curated_customers(spark: SparkSession, base: str) -> DataFrame:
-    raw = tables.read_raw(spark, base, "customers")
+    raw = tables.read_raw(spark, base, "customers", ordered=True)
     return _write_one(spark, "customers", curation.curated_customers(raw))
 
 
 def curated_products(spark: SparkSession, base: str) -> DataFrame:
-    raw = tables.read_raw(spark, base, "products")
+    raw = tables.read_raw(spark, base, "products", ordered=True)
     return _write_one(spark, "products", curation.curated_products(raw))
 
 
 def curated_transactions(spark: SparkSession, base: str) -> DataFrame:
     store = QualityStore(spark, fresh_store_root(spark, "curated"))
-    runs.build_curated(store, _raw(spark, base))
+    runs.build_curated(store, _raw(spark, base, ordered=True))
     return store.curated("transactions")
 
 
 def build_curated(spark: SparkSession, base: str) -> DataFrame:
     store = QualityStore(spark, fresh_store_root(spark, "curated"))
-    return runs.build_curated(store, _raw(spark, base))
+    return runs.build_curated(store, _raw(spark, base, ordered=True))
 
 
 def curated_row_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -262,7 +262,7 @@ def curated_row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def curation_drop_reasons(spark: SparkSession, base: str) -> DataFrame:
-    return curation.drop_reasons(_raw(spark, base))
+    return curation.drop_reasons(_raw(spark, base, ordered=True))
 
 
 def curated_write_guard(spark: SparkSession, base: str) -> DataFrame:
@@ -305,7 +305,7 @@ def raw_validation_run(spark: SparkSession, base: str, as_of: dt.datetime | None
 
 def curated_validation_run(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
     store = QualityStore(spark, fresh_store_root(spark, "curated-run"), history_base=base)
-    runs.build_curated(store, _raw(spark, base))
+    runs.build_curated(store, _raw(spark, base, ordered=True))
     runs.curated_validation_run(store, CURATED_RUN_ID, as_of)
     return store.run_rows("check_results", CURATED_RUN_ID).select(*LOGGED_VERDICT_COLUMNS)
 

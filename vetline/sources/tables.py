@@ -45,13 +45,18 @@ def with_row_order(df: DataFrame) -> DataFrame:
     return df.withColumns({SOURCE_FILE: F.lit(""), SOURCE_ROW: F.monotonically_increasing_id()})
 
 
-def read_raw(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """A raw landing table (``customers``, ``products`` or ``transactions``) with input order."""
-    return with_input_order(read_table(spark, base, RAW_TABLES[table]))
+def read_raw(spark: SparkSession, base: str, table: str, ordered: bool = False) -> DataFrame:
+    """A raw landing table (``customers``, ``products`` or ``transactions``).
 
+    ``ordered`` adds the input-order columns that keep-first needs; other jobs leave
+    them out, so their scans read no file metadata or row indexes.
+    """
+    df = read_table(spark, base, RAW_TABLES[table])
+    return with_input_order(df) if ordered else df
 
-def read_raw_all(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return {t: read_raw(spark, base, t) for t in RAW_TABLES}
+
+def read_raw_all(spark: SparkSession, base: str, ordered: bool = False) -> dict[str, DataFrame]:
+    return {t: read_raw(spark, base, t, ordered) for t in RAW_TABLES}
 
 
 def business(df: DataFrame) -> DataFrame:
