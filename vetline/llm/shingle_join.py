@@ -55,6 +55,16 @@ def _scan_sets(width: int):
     return scan
 
 
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """Counts as ranks from 0 to 32767 that split the counters evenly; equal counts rank equally.
+
+    Other tokens that share a counter only add about as much to one as to another, so a token of a
+    few documents more than usual still ranks higher, however large the corpus.
+    """
+    limits = np.partition(counts, len(counts) // 32768 * np.arange(1, 32768))[len(counts) // 32768 * np.arange(1, 32768)]
+    return np.searchsorted(limits, counts, "left").astype(np.uint16)
+
+
 def _first_tokens(width: int, percent: int, rarity) -> callable:
     """The rarest tokens of each set; copies that a task has already seen are left out."""
 
@@ -69,14 +79,14 @@ def _first_tokens(width: int, percent: int, rarity) -> callable:
                     seen.add(mark)
                     order = (level[(s >> np.uint64(42)).astype(np.int64)].astype(np.uint64) << np.uint64(48)) | (s >> np.uint64(16))
                     k = len(s) + (-len(s) * percent) // 100
-                    tokens.append(np.partition(order, k)[: k + 1] if k < len(s) else order)
+                    tokens.append(np.sort(np.partition(order, k)[: k + 1]))
                     rows.append(i)
                 if len(rows) == _ROWS or i == batch.num_rows - 1:
                     if rows:
                         owner = np.repeat(ids[rows], [len(t) for t in tokens])
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(owner)], ["token", "id"]
-                        )
+                        at = np.concatenate([np.arange(len(t), dtype=np.int32) for t in tokens])
+                        every = np.concatenate(tokens).view(np.int64)
+                        yield pa.RecordBatch.from_arrays([pa.array(every), pa.array(owner), pa.array(at)], ["token", "id", "at"])
                     rows, tokens = [], []
 
     return scan
@@ -140,11 +150,23 @@ def _linked(queries: DataFrame, members: DataFrame, docs: DataFrame, width: int,
     return rows.mapInArrow(_match_groups(width, percent), "a long, b long")
 
 
+def _needed(n: Column, m: Column, percent: int) -> Column:
+    """Tokens that linked sets of sizes ``n`` and ``m`` have in common at least."""
+    return F.ceil((n + m) * percent / (100 + percent) - 1e-9)
+
+
+def _can_link(n: Column, m: Column, percent: int) -> Column:
+    """Whether two sets can be linked, given how many first tokens they share and the last one's places.
+
+    All else that they have in common comes after the last shared token in both, at ``i`` and ``j``.
+    """
+    return F.col("shared") + F.least(n - 1 - F.col("i"), m - 1 - F.col("j")) >= _needed(n, m, percent)
+
+
 def _least_overlap(n: Column, m: Column, percent: int) -> Column:
     """Fewest of their first tokens that sets of sizes ``n`` and ``m`` share if they are linked."""
-    all_shared = F.ceil((n + m) * percent / (100 + percent) - 1e-9)
     behind = F.ceil(F.greatest(n, m) * percent / 100 - 1e-9) - 1
-    return F.greatest(F.lit(1), all_shared - behind)
+    return F.greatest(F.lit(1), _needed(n, m, percent) - behind)
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
@@ -158,23 +180,24 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     spark = docs.sparkSession
     scanned = written(docs.mapInArrow(_scan_sets(width), f"id long, n long, f1 long, f2 long, {counters.BLOCK_FIELDS}"), "sets")
-    rarity = np.frexp(counters.total(scanned.where("block is not null"), COUNTERS))[1].astype(np.uint8)
-    rarity = spark.sparkContext.broadcast(rarity)
+    rarity = spark.sparkContext.broadcast(_ranks(counters.total(scanned.where("block is not null"), COUNTERS)))
     sets = scanned.where("block is null").select("id", "n", "f1", "f2")
     firsts = sets.where("n > 0").groupBy("n", "f1", "f2").agg(F.min("id").alias("one"))
     nodes = written(sets.join(firsts, ["n", "f1", "f2"], "left").select("id", "n", "one"), "nodes")
 
     by_token = Window.partitionBy("token")
-    tokens = docs.where("id is not null").mapInArrow(_first_tokens(width, percent, rarity), "token long, id long")
+    tokens = docs.where("id is not null").mapInArrow(_first_tokens(width, percent, rarity), "token long, id long, at int")
     shared = tokens.withColumns({"lo": F.min("id").over(by_token), "hi": F.max("id").over(by_token)}).where("lo != hi")
-    shared = shared.join(nodes, "id").select("token", F.col("one").alias("a"), "n").distinct()
+    shared = shared.join(nodes, "id").select("token", F.col("one").alias("a"), "n", "at").distinct()
     shared = written(shared, "tokens")
 
-    pivots = [F.min(F.struct(F.xxhash64("a", F.lit(k)), "a", "n")).over(by_token) for k in range(PIVOTS)]
-    tried = shared.select("a", "n", F.array_distinct(F.array(*pivots)).alias("p"))
-    tried = tried.select("a", "n", F.explode("p").alias("p")).where("a != p.a")
-    tried = tried.groupBy("a", "n", F.col("p.a").alias("b"), F.col("p.n").alias("m")).count()
-    tried = tried.where(F.col("count") >= _least_overlap(F.col("n"), F.col("m"), percent))
+    pivots = [F.min(F.struct(F.xxhash64("a", F.lit(k)), "a", "n", "at")).over(by_token) for k in range(PIVOTS)]
+    tried = shared.select("a", "n", "at", F.array_distinct(F.array(*pivots)).alias("p"))
+    tried = tried.select("a", "n", "at", F.explode("p").alias("p")).where("a != p.a")
+    tried = tried.groupBy("a", "n", F.col("p.a").alias("b"), F.col("p.n").alias("m")).agg(
+        F.count("*").alias("shared"), F.max("at").alias("i"), F.max("p.at").alias("j")
+    )
+    tried = tried.where(_can_link(F.col("n"), F.col("m"), percent))
     tried = written(tried.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("g")).distinct(), "pivots")
     links = written(_linked(tried, tried.select(F.col("g").alias("id"), "g").distinct(), docs, width, percent), "links")
 
@@ -195,18 +218,21 @@ def _open_groups(shared: DataFrame, groups: DataFrame, percent: int) -> tuple[Da
     is met once.
     """
     own = shared.join(groups, F.col("a") == F.col("node"), "left")
-    own = own.select("token", "a", "n", F.coalesce("component", "a").alias("g"))
+    own = own.select("token", "a", "n", "at", F.coalesce("component", "a").alias("g"))
     sizes = own.select("a", "n", "g").distinct()
     spans = sizes.groupBy("g").agg(F.count("*").alias("members"), F.min("n").alias("lo"), F.max("n").alias("hi"))
     by_token = Window.partitionBy("token")
     mixed = own.withColumns({"g1": F.min("g").over(by_token), "g2": F.max("g").over(by_token)}).where("g1 != g2").drop("g1", "g2")
     mixed = written(mixed.join(spans, "g"), "tokens")
-    matrix = mixed.select("token", *(F.col(c).alias(f"{c}_") for c in ("g", "members", "lo", "hi"))).distinct()
+    matrix = mixed.groupBy("token", *(F.col(c).alias(f"{c}_") for c in ("g", "members", "lo", "hi"))).agg(F.min("at").alias("at_"))
     near = mixed.join(matrix, "token").where("members_ > members or (members_ = members and g_ > g)")
     near = near.where(F.col("n") * 100 >= F.col("lo_") * percent).where(F.col("hi_") * 100 >= F.col("n") * percent)
-    near = near.groupBy("a", "n", "g_", "lo_", "hi_").agg(F.count("*").alias("shared"))
+    near = near.groupBy("a", "n", "g_", "members_", "lo_", "hi_").agg(
+        F.count("*").alias("shared"), F.max("at").alias("i"), F.max("at_").alias("j")
+    )
     ends = [F.greatest("lo_", F.ceil(F.col("n") * percent / 100)), F.least("hi_", F.floor(F.col("n") * 100 / percent))]
     least = F.least(*(_least_overlap(F.col("n"), e, percent) for e in ends))
-    near = written(near.where(F.col("shared") >= least).select(F.col("a").alias("id"), F.col("g_").alias("g")), "queries")
+    single = (F.col("members_") > 1) | _can_link(F.col("n"), F.col("hi_"), percent)
+    near = written(near.where((F.col("shared") >= least) & single).select(F.col("a").alias("id"), F.col("g_").alias("g")), "queries")
     members = sizes.select(F.col("a").alias("id"), "g").join(near.select("g").distinct(), "g", "left_semi")
     return near, members
