@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetline.functions import parsing
@@ -22,10 +22,11 @@ from vetline.functions.verdicts import (
     rows_failed_message,
     verdict,
 )
-from vetline.operators.joins import keep_resolved
 from vetline.operators.rules import CONSISTENCY, TIMELINESS, Rule, Suite
 
 ORDER_COLUMN = "rule_order"
+# copies of one repeated key that a task writes out at a time
+EXPAND_ROWS = 10_000
 
 
 def require_columns(df: DataFrame, columns: Sequence[str], what: str) -> None:
@@ -137,11 +138,33 @@ def failed_check_names(suite: Suite) -> Column:
     return F.array_sort(F.array_compact(F.array(*items)))
 
 
+def _repeated_key_failures(df: DataFrame, rule: Rule, key: str) -> DataFrame:
+    """One row per copy of a repeated value, without looking rows up.
+
+    All copies of a value fail alike, so their number says everything. It is expanded in
+    chunks that are dealt out first, so no task writes all copies of a hot value.
+    """
+    groups = df.where(F.col(rule.column).isNotNull()).groupBy(F.col(rule.column).alias("_v"), F.col(key).alias("row_key"))
+    counts = groups.agg(F.count(F.lit(1)).alias("n"))
+    copies = F.col("n") if rule.column == key else F.sum("n").over(Window.partitionBy("_v"))
+    counts = counts.withColumn("_copies", copies).where(F.col("_copies") > 1)
+    last_chunk = F.floor((F.col("n") - 1) / EXPAND_ROWS).cast("int")
+    chunks = counts.select("_v", "row_key", "n", F.explode(F.sequence(F.lit(0), last_chunk)).alias("_chunk"))
+    size = F.least(F.lit(EXPAND_ROWS), F.col("n") - F.col("_chunk") * EXPAND_ROWS).cast("int")
+    return chunks.repartition("_v", "_chunk").select(
+        "row_key",
+        F.lit(rule.column).alias("column_name"),
+        F.lit(rule.check_name).alias("check_name"),
+        F.col("_v").cast("string").alias("failure_value"),
+        F.explode(F.sequence(F.lit(1), size)).alias("_copy"),
+    ).drop("_copy")
+
+
 def failure_cases(df: DataFrame, suite: Suite) -> DataFrame:
     """One row per (row, failed row check): table_name, row_key, column_name, check_name, failure_value.
 
     Row rules come from one projection per row (``inline`` of the failed checks);
-    uniqueness failures come from a semi join with the repeated keys, computed per key.
+    uniqueness failures are written out from the number of copies of each key.
     """
     require_columns(df, suite.columns, f"suite {suite.table}")
     key = suite.key
@@ -165,22 +188,7 @@ def failure_cases(df: DataFrame, suite: Suite) -> DataFrame:
     for r in suite.rules:
         if r.kind != "unique":
             continue
-        keys = (
-            df.select(r.column)
-            .where(F.col(r.column).isNotNull())
-            .groupBy(r.column)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .select(F.col(r.column).alias("_k"))
-        )
-        # a repeated key may hold a large share of the rows: look it up skew-safely
-        dups = keep_resolved(df, [(r.column, keys, "_k", "_repeated")]).select(
-            F.col(key).alias("row_key"),
-            F.lit(r.column).alias("column_name"),
-            F.lit(r.check_name).alias("check_name"),
-            F.col(r.column).cast("string").alias("failure_value"),
-        )
-        out = out.unionByName(dups)
+        out = out.unionByName(_repeated_key_failures(df, r, key))
     return out.select(F.lit(suite.table).alias("table_name"), "row_key", "column_name", "check_name", "failure_value")
 
 
@@ -272,7 +280,8 @@ def freshness_verdict(
         .select("total", parsing.truncate_to_second(F.col("_max")).alias("latest"))
     )
     as_of_lit = parsing.ntz_literal(as_of.replace(microsecond=0))
-    secs = F.timestamp_diff("SECOND", F.col("latest"), as_of_lit)
+    # both times are zone-less: their plain difference ignores the session zone's clock changes
+    secs = (as_of_lit - F.col("latest")).cast("interval second").cast("bigint")
     age = secs.cast("decimal(38,6)") / F.lit(86400)
     passed = F.col("latest").isNotNull() & (age <= F.lit(max_days))
     age_text = F.round(age, 1).cast("string")

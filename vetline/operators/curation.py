@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vetline.functions import parsing
 from vetline.operators import checks, suites
-from vetline.operators.joins import keep_resolved, with_key_found
+from vetline.operators.joins import keep_resolved, stored_hot_values, with_key_found
 from vetline.sources.tables import INPUT_ORDER
 
 CURATED_DDL = {
@@ -89,14 +89,19 @@ def parent_refs(customers: DataFrame, products: DataFrame) -> list:
     ]
 
 
-def gate(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def hot_parents(raw: DataFrame) -> DataFrame:
+    """Customers and products that hold many raw transactions, from one pass over the two key columns."""
+    return stored_hot_values(raw, ["customer_id", "product_id"])
+
+
+def gate(transactions: DataFrame, customers: DataFrame, products: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Keep transactions whose customer and product exist in the curated parents.
 
     Hot accounts are looked up by broadcast and their rows salted across the
     shuffle (:func:`vetline.operators.joins.with_key_found`), so the joins stay
     balanced however many rows one customer or product holds.
     """
-    return keep_resolved(transactions, parent_refs(customers, products))
+    return keep_resolved(transactions, parent_refs(customers, products), hot=hot)
 
 
 def curated_customers(raw: DataFrame, suite=None) -> DataFrame:
@@ -110,7 +115,7 @@ def curated_products(raw: DataFrame, suite=None) -> DataFrame:
 def curated_transactions(raw: DataFrame, customers: DataFrame, products: DataFrame, suite=None) -> DataFrame:
     """``customers`` and ``products`` are the curated parent tables (typed or not)."""
     chosen = chosen_copies(raw, "transactions", suite)
-    return type_transactions(gate(chosen, customers, products))
+    return type_transactions(gate(chosen, customers, products, hot_parents(raw)))
 
 
 def curate_all(raw: dict[str, DataFrame], suites_by_table: dict | None = None) -> dict[str, DataFrame]:
@@ -170,7 +175,8 @@ def drop_reasons(raw: dict[str, DataFrame], curated: dict[str, DataFrame] | None
         suite = suites.SUITES[table]
         counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(checks.any_violation(suite)).alias("invalid"))
         if table == "transactions":
-            flagged = with_key_found(chosen_copies(df, table), parent_refs(curated["customers"], curated["products"]))
+            refs = parent_refs(curated["customers"], curated["products"])
+            flagged = with_key_found(chosen_copies(df, table), refs, hot=hot_parents(df))
             gate_counts = flagged.agg(
                 F.count(F.lit(1)).alias("chosen"),
                 F.count_if(F.col("_customer_found")).alias("cust_ok"),

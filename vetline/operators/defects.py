@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vetline.functions import parsing
+
 BASIS = 10_000
 
 
@@ -31,6 +33,7 @@ class DefectPlan:
     repeat_share: float = 0.0  # share of rows landed a second time
     spike: tuple[str, str, int] | None = None  # (time column, time text, extra copies of its rows)
     spike_share: float = 0.0  # share of rows copied onto the spike time
+    stale: tuple[str, int] | None = None  # (time column, days that every readable time moves back)
     seed: int = 7
 
 
@@ -42,6 +45,10 @@ def inject_defects(df: DataFrame, plan: DefectPlan) -> DataFrame:
         out = out.withColumn(col, F.when(picked(plan.key, seed + 1 + i, share), F.lit(None)).otherwise(F.col(col)))
     for i, (col, (bad, share)) in enumerate(plan.values.items()):
         out = out.withColumn(col, F.when(picked(plan.key, seed + 101 + i, share), F.lit(bad)).otherwise(F.col(col)))
+    if plan.stale:
+        ts_col, days = plan.stale
+        moved = parsing.to_timestamp_ntz(F.col(ts_col)) - F.make_dt_interval(F.lit(days))
+        out = out.withColumn(ts_col, F.coalesce(F.date_format(moved, "yyyy-MM-dd HH:mm:ss"), F.col(ts_col)))
     if plan.repeat_share > 0:
         out = out.unionByName(out.where(picked(plan.key, seed + 201, plan.repeat_share)))
     if plan.spike and plan.spike_share > 0:

@@ -94,13 +94,29 @@ def run_history(runs: DataFrame) -> DataFrame:
 
 def latest_check_results(runs: DataFrame, results: DataFrame) -> DataFrame:
     """All verdicts of each dataset's newest run, with the dataset."""
+    # one row per dataset: a bounded broadcast spares the results a shuffle
     latest = latest_runs(runs).select("run_id", "dataset")
-    out = results.join(latest, "run_id")
+    out = results.join(F.broadcast(latest), "run_id")
     return out.select("dataset", *RESULT_COLUMNS).orderBy(
         "dataset", "dimension", "table_name", F.col("column_name").asc_nulls_last(), "id"
     )
 
 
+def threshold_headroom(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """How far each null-rate verdict of the newest run per dataset lies from its threshold.
+
+    The observed rate is taken from the counts, unrounded; headroom below zero is beyond the
+    threshold. A dataset whose newest run logged no such verdict has no rows.
+    """
+    total, failed = F.col("total_rows"), F.col("failed_rows")
+    rate = F.when(total.isNull() | failed.isNull(), None).when(total == 0, F.lit(0.0)).otherwise(F.try_divide(failed, total))
+    latest = latest_check_results(runs, results).where(F.col("check_name") == "null_rate").withColumn("observed_rate", rate)
+    return latest.select(
+        "id", "dataset", "run_id", "table_name", "column_name", "observed_rate", "threshold",
+        (F.col("threshold") - F.col("observed_rate")).alias("headroom"), "passed",
+    )
+
+
 def check_drilldown(
     runs: DataFrame,
     results: DataFrame,

@@ -9,9 +9,12 @@ of all rows, that task holds a third of the table. :func:`with_key_found` avoids
    least ``1 / max_hot`` of the rows. There are at most ``max_hot`` of them per key
    (they cannot hold more than all rows), a proven bound, so they are broadcast.
 2. Hot values are looked up in the parent once, on that bounded set.
-3. All rows then take one shuffle join with the parent keys. Hot rows join on a
-   salt instead of their key, so they spread over many partitions (and, being
-   flagged, can never match a parent key); cold rows join on their key.
+3. All rows then take one shuffle join with the parent keys. Hot rows and rows with
+   a NULL key join on a salt instead of their key, so they spread over many partitions
+   (and, being flagged, can never match a parent key); cold rows join on their key.
+
+The counts may come from another table with the same keys, such as the raw table that
+the rows were chosen from: :func:`stored_hot_values` counts once, and the result is reused.
 
 The result is the input with one boolean column per foreign key: whether the
 value exists in the parent. NULL never exists.
@@ -48,10 +51,23 @@ def hot_values(df: DataFrame, columns: Sequence[str], max_hot: int = DEFAULT_MAX
     )
 
 
-def with_key_found(df: DataFrame, refs: Sequence[KeyRef], max_hot: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """``df`` plus a boolean column per reference: its value exists in the parent."""
-    hot = hot_values(df, [r[0] for r in refs], max_hot)
-    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def stored_hot_values(df: DataFrame, columns: Sequence[str], max_hot: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """:func:`hot_values`, computed now in one pass and kept as a table of at most ``max_hot`` rows per column."""
+    return df.sparkSession.createDataFrame(hot_values(df, columns, max_hot).collect(), "ref int, value string")
+
+
+def with_key_found(
+    df: DataFrame, refs: Sequence[KeyRef], max_hot: int = DEFAULT_MAX_HOT_KEYS, hot: DataFrame | None = None
+) -> DataFrame:
+    """``df`` plus a boolean column per reference: its value exists in the parent.
+
+    ``hot`` are the stored hot values of the references, in their order; without it they are
+    counted on ``df``.
+    """
+    if hot is None:
+        hot = stored_hot_values(df, [r[0] for r in refs], max_hot)
+    # many salts for each partition, so that their hashes fill all partitions evenly
+    salts = 64 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     # deterministic spread of hot rows (same value after any task retry)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(salts, 1))).cast("string")
     out = df
@@ -63,7 +79,7 @@ def with_key_found(df: DataFrame, refs: Sequence[KeyRef], max_hot: int = DEFAULT
             "_hv", F.col("_hf").isNotNull().alias("_hot_found")
         )
         x = out.join(F.broadcast(hot_flags), out[column].cast("string") == hot_flags["_hv"], "left")
-        is_hot = F.col("_hv").isNotNull()
+        is_hot = F.col("_hv").isNotNull() | F.col(column).isNull()
         x = x.withColumns(
             {
                 "_jf": F.when(is_hot, F.lit(1)).otherwise(F.lit(0)),
@@ -77,9 +93,11 @@ def with_key_found(df: DataFrame, refs: Sequence[KeyRef], max_hot: int = DEFAULT
     return out
 
 
-def keep_resolved(df: DataFrame, refs: Sequence[KeyRef], max_hot: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+def keep_resolved(
+    df: DataFrame, refs: Sequence[KeyRef], max_hot: int = DEFAULT_MAX_HOT_KEYS, hot: DataFrame | None = None
+) -> DataFrame:
     """Rows whose every referenced value exists in its parent (a skew-safe multi-key semi join)."""
-    flagged = with_key_found(df, refs, max_hot)
+    flagged = with_key_found(df, refs, max_hot, hot)
     cond = F.lit(True)
     for r in refs:
         cond = cond & F.col(r[3])

@@ -190,8 +190,9 @@ def approx_distinct_keys(raw: dict[str, DataFrame], rsd: float = 0.01) -> DataFr
 
 def load_lag_by_batch(tx: DataFrame, late_hours: float = 48.0) -> DataFrame:
     ts = parsing.to_timestamp_ntz(F.col("transaction_ts"))
-    # both times are zone-less, so the difference needs no session time zone
-    lag_hours = F.timestamp_diff("MICROSECOND", ts, F.col(LOADED_AT)).cast("double") / F.lit(3.6e9)
+    # both times are zone-less: their plain difference ignores the session zone's clock changes
+    lag = F.col(LOADED_AT).cast("timestamp_ntz") - ts
+    lag_hours = lag.cast("interval second").cast("decimal(24,6)").cast("double") / F.lit(3600.0)
     return tx.groupBy(LOADED_AT).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(ts.isNotNull()).alias("valid_ts_rows"),

@@ -86,7 +86,7 @@ def freshness_verdict(spark: SparkSession, base: str, as_of: dt.datetime | None
 
 
 # Example user rule: an e-mail holds exactly one '@' with text on both sides and no white space.
-EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+$"
+EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+\z"
 
 
 def email_shape_rule() -> rules.Rule:
@@ -224,8 +224,18 @@ def volume_iqr_anomalies(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------- curation
 
 
+def _written_parents(spark: SparkSession, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Curated customers and products, written once so that each later lookup reads the result."""
+    store = QualityStore(spark, fresh_store_root(spark, "parents"))
+    store.write_curated("customers", curation.curated_customers(raw["customers"]))
+    store.write_curated("products", curation.curated_products(raw["products"]))
+    return {t: store.curated(t) for t in ("customers", "products")}
+
+
 def _curated_frames(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return curation.curate_all(_raw(spark, base, ordered=True))
+    raw = _raw(spark, base, ordered=True)
+    out = _written_parents(spark, raw)
+    return out | {"transactions": curation.curated_transactions(raw["transactions"], out["customers"], out["products"])}
 
 
 def _write_one(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
@@ -262,7 +272,8 @@ def curated_row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def curation_drop_reasons(spark: SparkSession, base: str) -> DataFrame:
-    return curation.drop_reasons(_raw(spark, base, ordered=True))
+    raw = _raw(spark, base, ordered=True)
+    return curation.drop_reasons(raw, _written_parents(spark, raw))
 
 
 def curated_write_guard(spark: SparkSession, base: str) -> DataFrame:
@@ -351,6 +362,10 @@ def latest_check_results(spark: SparkSession, base: str) -> DataFrame:
     return history.latest_check_results(_hist(spark, base, "validation_runs"), _hist(spark, base, "check_results"))
 
 
+def threshold_headroom(spark: SparkSession, base: str) -> DataFrame:
+    return history.threshold_headroom(_hist(spark, base, "validation_runs"), _hist(spark, base, "check_results"))
+
+
 def check_drilldown(spark: SparkSession, base: str) -> DataFrame:
     return history.check_drilldown(_hist(spark, base, "validation_runs"), _hist(spark, base, "check_results"))
 

@@ -490,6 +490,15 @@ NULL_RATE_TREND = (
 )
 
 
+THRESHOLD_HEADROOM = f"""
+SELECT id, dataset, run_id, table_name, column_name, observed_rate, threshold,
+       threshold - observed_rate AS headroom, passed
+FROM (SELECT *, CASE WHEN total_rows = 0 AND failed_rows IS NOT NULL THEN 0.0::DOUBLE
+                     ELSE failed_rows::DOUBLE / total_rows END AS observed_rate
+      FROM ({LATEST_CHECK_RESULTS.strip().rstrip(";")}) WHERE check_name = 'null_rate')
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every job that has one."""
     names = {
@@ -525,6 +534,7 @@ def oracle_queries() -> dict[str, str]:
         "run_status": RUN_STATUS,
         "run_summary": RUN_SUMMARY,
         "latest_check_results": LATEST_CHECK_RESULTS,
+        "threshold_headroom": THRESHOLD_HEADROOM,
         "check_drilldown": CHECK_DRILLDOWN,
         "row_count_trend": ROW_COUNT_TREND,
         "metrics_history": METRICS_HISTORY,
