@@ -61,8 +61,12 @@ def _ranks(counts: np.ndarray) -> np.ndarray:
     Other tokens that share a counter only add about as much to one as to another, so a token of a
     few documents more than usual still ranks higher, however large the corpus.
     """
-    limits = np.partition(counts, len(counts) // 32768 * np.arange(1, 32768))[len(counts) // 32768 * np.arange(1, 32768)]
-    return np.searchsorted(limits, counts, "left").astype(np.uint16)
+    places = len(counts) // 32768 * np.arange(1, 32768)
+    limits = np.sort(counts)[places]
+    ranks = np.empty(len(counts), np.uint16)
+    for i in range(0, len(counts), counters.BLOCK):  # in blocks, as the places are four times as wide as the ranks
+        ranks[i : i + counters.BLOCK] = np.searchsorted(limits, counts[i : i + counters.BLOCK], "left")
+    return ranks
 
 
 def _first_tokens(width: int, percent: int, rarity) -> callable:
