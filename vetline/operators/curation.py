@@ -127,6 +127,38 @@ def curate_all(raw: dict[str, DataFrame], suites_by_table: dict | None = None) -
     return {"customers": cust, "products": prod, "transactions": tx}
 
 
+def gate_root_causes(raw: dict[str, DataFrame], curated: dict[str, DataFrame]) -> DataFrame:
+    """What keeps the parents of lost transactions out of the curated tables, and what that costs.
+
+    (parent_table, cause, missing_parents, transactions, amount): a cause is 'never_landed' or a
+    'column:check_name' that some raw row of the missing parent fails. A transaction counts under
+    every cause of its missing parents.
+    """
+    found = with_key_found(
+        chosen_copies(raw["transactions"], "transactions"),
+        parent_refs(curated["customers"], curated["products"]),
+        hot=hot_parents(raw["transactions"]),
+    )
+    parents = (("customers", "customer_id", "_customer_found"), ("products", "product_id", "_product_found"))
+    missing = [F.when(~F.col(f), F.struct(F.lit(t).alias("parent_table"), F.col(k).alias("parent_id"))) for t, k, f in parents]
+    lost = found.select(
+        parsing.to_decimal(F.col("total_amount"), 12, 2).alias("amount"), F.inline(F.array_compact(F.array(*missing)))
+    )
+    # one row per missing parent before the join, so a parent named by many transactions is one row in it
+    lost = lost.groupBy("parent_table", "parent_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    causes = None
+    for table, key, _ in parents:
+        failed = F.explode(checks.failed_check_names(suites.SUITES[table])).alias("cause")
+        part = raw[table].select(F.lit(table).alias("parent_table"), F.col(key).alias("parent_id"), failed)
+        causes = part if causes is None else causes.unionByName(part)
+    traced = lost.join(causes.distinct(), ["parent_table", "parent_id"], "left")
+    return traced.groupBy("parent_table", F.coalesce("cause", F.lit("never_landed")).alias("cause")).agg(
+        F.count(F.lit(1)).alias("missing_parents"),
+        F.sum("n").alias("transactions"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("amount"),
+    )
+
+
 def write_guard(frames: dict[str, DataFrame]) -> DataFrame:
     """Rows that would break a curated table's primary key or not-null rules.
 

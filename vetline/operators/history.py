@@ -257,6 +257,47 @@ def anomaly_markers(daily: DataFrame, anomalies: DataFrame) -> DataFrame:
     return daily.join(values, daily["metric_value"] == values["_v"], "left_semi").select("captured_at", "metric_value")
 
 
+def anomaly_day_history(anomalies: DataFrame, metrics: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every (dataset, day) that a run ever flagged as a volume outlier, and whether the newest still does.
+
+    An anomaly stores no day; it is the day of the count that the same run logged with its value.
+    Repeated points or anomalies change nothing.
+    """
+    daily = F.col("metric_name") == "daily_transaction_count"
+    flagged = anomalies.where(daily).select("run_id", "observed_value").distinct()
+    points = metrics.where(daily).select(
+        "run_id", F.col("metric_value").alias("observed_value"), F.col("captured_at").cast("date").alias("day")
+    )
+    finished = runs.where(F.col("finished_at").isNotNull())
+    newest = finished.groupBy("dataset").agg(F.max(F.struct("started_at", "run_id")).alias("_newest"))
+    started = runs.select("run_id", "dataset", "started_at").join(newest, "dataset", "left")
+    flags = flagged.join(points, ["run_id", "observed_value"]).join(started, "run_id")
+    return flags.groupBy("dataset", "day").agg(
+        F.count_distinct("run_id").alias("runs_flagged"),
+        F.min("started_at").alias("first_flagged_at"),
+        F.max("started_at").alias("last_flagged_at"),
+        F.max(F.struct("started_at", "run_id", "observed_value"))["observed_value"].alias("last_observed_value"),
+        F.coalesce(F.bool_or(F.col("run_id") == F.col("_newest.run_id")), F.lit(False)).alias("still_flagged"),
+    )
+
+
+def needed_metrics(metrics: DataFrame, runs: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """The metric points that reports still need; all reports give the same on them as on all points.
+
+    Every rerun logs all daily counts again. Of these, only the newest run's point of each day stays,
+    and points that an anomaly refers to, which tell its day. Other metrics of known runs stay whole.
+    """
+    daily = F.col("metric_name") == "daily_transaction_count"
+    known = metrics.join(runs.select("run_id", "started_at"), "run_id")
+    latest = F.max(F.struct("started_at", "run_id", "metric_value", "table_name")).alias("b")
+    series = known.where(daily).groupBy("metric_name", "captured_at").agg(latest)
+    series = series.select("b.run_id", "b.table_name", "metric_name", "b.metric_value", "captured_at")
+    flagged = anomalies.where(daily).select("run_id", F.col("observed_value").alias("metric_value"))
+    named = known.where(daily).select(*metrics.columns).join(flagged, ["run_id", "metric_value"], "left_semi")
+    points = series.select(*metrics.columns).unionByName(named).distinct()
+    return known.where(~daily).select(*metrics.columns).unionByName(points)
+
+
 def unfinished_runs(runs: DataFrame, results: DataFrame) -> DataFrame:
     newest = runs.groupBy("dataset").agg(F.max("started_at").alias("_newest"))
     open_runs = runs.where(F.col("finished_at").isNull() | (F.col("status") == "running"))

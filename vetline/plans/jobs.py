@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vetline.functions import parsing
 from vetline.operators import anomalies as A
 from vetline.operators import checks, curation, defects, history, profiling, rules, suites
 from vetline.plans import runs
@@ -99,6 +100,21 @@ def custom_check(spark: SparkSession, base: str) -> DataFrame:
     return checks.drop_order(checks.evaluate_suite(raw, only))
 
 
+def trimmed_name_rule() -> rules.Rule:
+    return rules.custom("name", "validity_name_trimmed", lambda c: (c != "") & ~c.startswith(" ") & ~c.endswith(" "))
+
+
+def matching_total_rule() -> rules.Rule:
+    """The total must equal quantity times unit price; it passes while one of them can't be read."""
+
+    def matches(total: Column) -> Column:
+        price = parsing.to_decimal(F.col("unit_price"), 10, 2)
+        equal = parsing.to_int(F.col("quantity")) * price == parsing.to_decimal(total, 12, 2)
+        return F.coalesce(equal, F.lit(True))
+
+    return rules.custom("total_amount", "validity_total_matches", matches)
+
+
 def customers_with_email_rule() -> rules.Suite:
     """The shipped customers suite plus the e-mail shape rule (its failures are not curated)."""
     return suites.CUSTOMERS.with_rules(email_shape_rule())
@@ -265,6 +281,27 @@ def build_curated(spark: SparkSession, base: str) -> DataFrame:
     return runs.build_curated(store, _raw(spark, base, ordered=True))
 
 
+def refresh_with_custom_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh with two more rules; per table its verdicts, rows failing an added rule, and rows curated."""
+    added = {"customers": trimmed_name_rule(), "transactions": matching_total_rule()}
+    suite_map = suites.SUITES | {t: suites.SUITES[t].with_rules(r) for t, r in added.items()}
+    store = QualityStore(spark, fresh_store_root(spark, "custom-rules"), history_base=base)
+    raw = _raw(spark, base, ordered=True)
+    runs.refresh_from_raw(store, RAW_RUN_ID, CURATED_RUN_ID, suite_map=suite_map, raw=raw)
+    is_added = F.col("check_name").isin([r.check_name for r in added.values()])
+    logged = store.run_rows("check_results", RAW_RUN_ID).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("checks"),
+        F.coalesce(F.sum(F.when(is_added, F.col("failed_rows"))), F.lit(0)).alias("custom_failed_rows"),
+    )
+    counts = runs.curation_counts(raw, {t: store.curated(t) for t in runs.TABLE_ORDER})
+    return logged.join(counts, "table_name")
+
+
+def gate_root_causes(spark: SparkSession, base: str) -> DataFrame:
+    raw = _raw(spark, base, ordered=True)
+    return curation.gate_root_causes(raw, _written_parents(spark, raw))
+
+
 def curated_row_counts(spark: SparkSession, base: str) -> DataFrame:
     frames = _curated_frames(spark, base)
     parts = [frames[t].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t in runs.TABLE_ORDER]
@@ -412,6 +449,20 @@ def anomaly_markers(spark: SparkSession, base: str) -> DataFrame:
     return history.anomaly_markers(daily_series_latest(spark, base), _hist(spark, base, "anomalies"))
 
 
+def anomaly_day_history(spark: SparkSession, base: str) -> DataFrame:
+    return history.anomaly_day_history(
+        _hist(spark, base, "anomalies"), _hist(spark, base, "metrics_timeseries"), _hist(spark, base, "validation_runs")
+    )
+
+
+def compact_metrics_history(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the metrics history by the points that reports still need, and return it."""
+    store = QualityStore(spark, fresh_store_root(spark, "compacted"), history_base=base)
+    name = "metrics_timeseries"
+    store.replace_history(name, history.needed_metrics(store.history(name), store.runs(), store.history("anomalies")))
+    return store.history(name)
+
+
 def unfinished_runs(spark: SparkSession, base: str) -> DataFrame:
     return history.unfinished_runs(_hist(spark, base, "validation_runs"), _hist(spark, base, "check_results"))
 

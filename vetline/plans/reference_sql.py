@@ -499,6 +499,45 @@ FROM (SELECT *, CASE WHEN total_rows = 0 AND failed_rows IS NOT NULL THEN 0.0::D
 """
 
 
+ANOMALY_DAY_HISTORY = """
+WITH flags AS (
+  SELECT r.dataset, CAST(m.captured_at AS DATE) AS day, r.run_id, r.started_at, a.observed_value
+  FROM anomalies a
+  JOIN metrics_timeseries m
+    ON m.run_id = a.run_id AND m.metric_name = a.metric_name AND m.metric_value = a.observed_value
+  JOIN validation_runs r ON r.run_id = a.run_id
+  WHERE a.metric_name = 'daily_transaction_count'
+), newest AS (
+  SELECT run_id FROM validation_runs WHERE finished_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY started_at DESC, run_id DESC) = 1
+)
+SELECT dataset, day, count(DISTINCT run_id) AS runs_flagged, min(started_at) AS first_flagged_at,
+  max(started_at) AS last_flagged_at,
+  last(observed_value ORDER BY started_at, run_id, observed_value) AS last_observed_value,
+  bool_or(run_id IN (SELECT run_id FROM newest)) AS still_flagged
+FROM flags GROUP BY dataset, day
+"""
+
+COMPACT_METRICS_HISTORY = """
+WITH known AS (
+  SELECT m.*, r.started_at FROM metrics_timeseries m JOIN validation_runs r USING (run_id)
+), daily AS (
+  SELECT DISTINCT * FROM known WHERE metric_name = 'daily_transaction_count'
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY captured_at ORDER BY started_at DESC, run_id DESC, metric_value DESC, table_name DESC) AS place
+  FROM daily
+)
+SELECT run_id, table_name, metric_name, metric_value, captured_at FROM known
+WHERE metric_name <> 'daily_transaction_count'
+UNION ALL
+SELECT run_id, table_name, metric_name, metric_value, captured_at FROM ranked d
+WHERE place = 1 OR EXISTS (
+  SELECT 1 FROM anomalies a
+  WHERE a.metric_name = d.metric_name AND a.run_id = d.run_id AND a.observed_value = d.metric_value)
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every job that has one."""
     names = {
@@ -545,6 +584,8 @@ def oracle_queries() -> dict[str, str]:
         "daily_series_latest": DAILY_SERIES_LATEST,
         "expected_band": EXPECTED_BAND,
         "anomaly_markers": ANOMALY_MARKERS,
+        "anomaly_day_history": ANOMALY_DAY_HISTORY,
+        "compact_metrics_history": COMPACT_METRICS_HISTORY,
         "unfinished_runs": UNFINISHED_RUNS,
         "run_outcomes_by_day": RUN_OUTCOMES_BY_DAY,
         "verdict_changes": VERDICT_CHANGES,

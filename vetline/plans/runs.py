@@ -248,15 +248,16 @@ def refresh_from_raw(
     clock: Clock = _now,
     stop_after: str | None = None,
     suite_map: dict | None = None,
+    raw: dict[str, DataFrame] | None = None,
 ) -> list[RunOutcome]:
-    """Validate raw, build curated, validate curated -- on tables already landed in ``store``.
+    """Validate raw, build curated, validate curated -- on ``raw``, else the tables landed in ``store``.
 
     ``suite_map`` replaces the shipped suites in both steps: rows that fail an added rule are
     logged by the raw run and kept out of the curated tables.
 
     ``stop_after`` ('raw_run' or 'curation') ends the refresh early, as a crash would.
     """
-    raw = store.raw_all()
+    raw = raw or store.raw_all()
     r = raw_validation_run(store, raw, raw_run_id, as_of, clock, suite_map)
     if stop_after == "raw_run":
         raise InterruptedError("refresh stopped after the raw run")

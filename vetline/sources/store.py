@@ -6,6 +6,7 @@ Layout under one root::
     curated/<table>/slot_a|b    two slots per table; each build overwrites the slot not live
     curated/_live               appended pointer rows naming the live slot of each table
     history/<name>/run_bucket=  appended: run events, verdicts, metric points, anomalies
+    history/_compacted          appended pointer rows naming the folder of each compacted history table
 
 History written earlier elsewhere can be attached read-only as ``history_base``;
 reads return both. Parquet has no UPDATE, so a run is logged as events (start,
@@ -96,7 +97,8 @@ class QualityStore:
         """A history table: the attached base (if any) plus everything appended here."""
         ddl = HISTORY_DDL[name]
         parts = []
-        if self.history_base:
+        folder = self._history_folder(name)
+        if self.history_base and folder == name:  # a compacted table holds what was attached
             base = self._read(tables.table_path(self.history_base, name), ddl)
             if base is not None:
                 parts.append(base)
@@ -105,7 +107,7 @@ class QualityStore:
             if events is not None:
                 parts.append(fold_runs(events))
         else:
-            mine = self._read(self.path("history", name), f"{ddl}, {BUCKET} int")
+            mine = self._read(self.path("history", folder), f"{ddl}, {BUCKET} int")
             if mine is not None:
                 parts.append(mine.select(*_columns(ddl)))
         if not parts:
@@ -121,7 +123,7 @@ class QualityStore:
     def run_rows(self, name: str, run_id: str) -> DataFrame:
         """Rows this store appended for ``run_id`` (one bucket partition is read)."""
         ddl = RUN_EVENT_DDL if name == "run_events" else HISTORY_DDL[name]
-        df = self._read(self.path("history", name), f"{ddl}, {BUCKET} int")
+        df = self._read(self.path("history", self._history_folder(name)), f"{ddl}, {BUCKET} int")
         if df is None:
             return self._empty(ddl)
         return df.where((F.col(BUCKET) == run_bucket(run_id)) & (F.col("run_id") == run_id)).select(*_columns(ddl))
@@ -129,7 +131,31 @@ class QualityStore:
     def append(self, name: str, df: DataFrame, run_id: str) -> None:
         """Append rows of one run to history table ``name``."""
         out = df.select(*_columns(HISTORY_DDL[name])).withColumn(BUCKET, F.lit(run_bucket(run_id)))
-        out.write.mode("append").partitionBy(BUCKET).parquet(self.path("history", name))
+        out.write.mode("append").partitionBy(BUCKET).parquet(self.path("history", self._history_folder(name)))
+
+    COMPACTED_DDL = "name string, version bigint"
+
+    def _compactions(self, name: str) -> int:
+        done = self._read(self.path("history", "_compacted"), self.COMPACTED_DDL)
+        return 0 if done is None else int(done.where(F.col("name") == name).agg(F.max("version")).first()[0] or 0)
+
+    def _history_folder(self, name: str) -> str:
+        version = self._compactions(name)
+        return f"{name}-{version}" if version else name
+
+    def replace_history(self, name: str, df: DataFrame) -> None:
+        """Replace history table ``name``, the attached base included, by ``df``.
+
+        The rows go to a new folder, which one pointer append makes live; until then, and after a
+        failure, readers see the old history. No run may append to the table meanwhile.
+        """
+        version = self._compactions(name) + 1
+        bucket = F.pmod(F.crc32(F.col("run_id").cast("binary")), F.lit(RUN_BUCKETS)).cast("int")
+        out = df.select(*_columns(HISTORY_DDL[name])).withColumn(BUCKET, bucket).repartition(BUCKET)
+        out.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path("history", f"{name}-{version}"))
+        self.spark.createDataFrame([(name, version)], self.COMPACTED_DDL).coalesce(1).write.mode("append").parquet(
+            self.path("history", "_compacted")
+        )
 
     def log_run_event(
         self,
@@ -181,11 +207,11 @@ class QualityStore:
 
     # ----------------------------------------------------------------- layers
     def write_raw(self, table: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path("raw", table))
+        """Replace a raw table; each row is stored with its input position."""
+        tables.with_row_order(df).write.mode("overwrite").parquet(self.path("raw", table))
 
     def raw(self, table: str) -> DataFrame | None:
-        df = self._read(self.path("raw", table), RAW_DDL[table])
-        return None if df is None else tables.with_input_order(df)
+        return self._read(self.path("raw", table), f"{RAW_DDL[table]}, {tables.POSITION_DDL}")
 
     def raw_all(self) -> dict[str, DataFrame]:
         out = {}

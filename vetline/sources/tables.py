@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 SOURCE_FILE = "_src_file"
 SOURCE_ROW = "_src_row"
 LOADED_AT = "_loaded_at"
+POSITION_DDL = f"{SOURCE_FILE} string, {SOURCE_ROW} bigint"
 # Sort order that defines "first": load time, then input position.
 INPUT_ORDER = (LOADED_AT, SOURCE_FILE, SOURCE_ROW)
 
