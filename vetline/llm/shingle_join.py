@@ -222,8 +222,9 @@ def _open_groups(shared: DataFrame, groups: DataFrame, percent: int) -> tuple[Da
     is met once.
 
     If two sets share a first token, then both list all rarer ones that they share among their first
-    tokens too. So rarer tokens that only the own group has are lost for the overlap; ``most`` is what
-    remains. It keeps apart sets that share a common passage and not enough else.
+    tokens too. So the overlap is at most the rarer tokens that another group has as well (``before``),
+    the shared one and all that follow (``after``), each limited by the set that has fewer. This keeps
+    apart sets that share a common passage and not enough else.
     """
     own = shared.join(groups, F.col("a") == F.col("node"), "left")
     own = own.select("token", "a", "n", "at", F.coalesce("component", "a").alias("g"))
@@ -232,13 +233,15 @@ def _open_groups(shared: DataFrame, groups: DataFrame, percent: int) -> tuple[Da
     by_token = Window.partitionBy("token")
     mixed = own.withColumns({"g1": F.min("g").over(by_token), "g2": F.max("g").over(by_token)}).where("g1 != g2").drop("g1", "g2")
     before = F.row_number().over(Window.partitionBy("a").orderBy("at")) - 1
-    mixed = written(mixed.withColumn("most", F.col("n") - F.col("at") + before).join(spans, "g"), "tokens")
+    mixed = mixed.withColumns({"before": before, "after": F.col("n") - F.col("at") - 1})
+    mixed = written(mixed.join(spans, "g"), "tokens")
     matrix = mixed.groupBy("token", *(F.col(c).alias(f"{c}_") for c in ("g", "members", "lo", "hi"))).agg(
-        F.min("at").alias("at_"), F.max("most").alias("most_")
+        F.min("at").alias("at_"), F.max("before").alias("before_"), F.max("after").alias("after_")
     )
     near = mixed.join(matrix, "token").where("members_ > members or (members_ = members and g_ > g)")
     near = near.where(F.col("n") * 100 >= F.col("lo_") * percent).where(F.col("hi_") * 100 >= F.col("n") * percent)
-    near = near.where(F.least("most", "most_") >= _needed(F.col("n"), F.col("lo_"), percent))
+    overlap = F.least("before", "before_") + 1 + F.least("after", "after_")
+    near = near.where(overlap >= _needed(F.col("n"), F.col("lo_"), percent))
     near = near.groupBy("a", "n", "g_", "members_", "lo_", "hi_").agg(
         F.count("*").alias("shared"), F.max("at").alias("i"), F.max("at_").alias("j")
     )
