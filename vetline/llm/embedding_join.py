@@ -116,7 +116,10 @@ def _compare(tables: int, rotations: int, cosine: float):
             low = np.minimum(root[a], root[b])
             np.minimum.at(root, a, low)
             np.minimum.at(root, b, low)
-        keys = bucket_keys(x, tables, rotations)
+        touched = np.unique(np.concatenate([a, b]))
+        keys = bucket_keys(x[touched], tables, rotations)
+        ids, copies, root = ids[touched], copies[touched], root[touched]
+        a, b = np.searchsorted(touched, a), np.searchsorted(touched, b)
         count = np.zeros(len(ids), np.int64)
         for s in range(0, len(a), 1 << 16):
             p, q = a[s : s + (1 << 16)], b[s : s + (1 << 16)]
@@ -128,8 +131,7 @@ def _compare(tables: int, rotations: int, cosine: float):
             own = first == key
             np.add.at(count, p[own], copies[q[own]])
             np.add.at(count, q[own], copies[p[own]])
-        touched = np.unique(np.concatenate([a, b]))
-        return list(zip(ids[touched].tolist(), count[touched].tolist(), root[touched].tolist(), strict=True))
+        return list(zip(ids.tolist(), count.tolist(), root.tolist(), strict=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece, rows = None, []
