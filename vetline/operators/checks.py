@@ -10,7 +10,7 @@ child value first, so hot keys collapse before the anti join.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from vetline.functions.verdicts import (
     rows_failed_message,
     verdict,
 )
-from vetline.operators.rules import CONSISTENCY, TIMELINESS, Rule, Suite
+from vetline.operators.rules import CONSISTENCY, TIMELINESS, ForeignKey, Rule, Suite
 
 ORDER_COLUMN = "rule_order"
 # copies of one repeated key that a task writes out at a time
@@ -49,27 +49,29 @@ def _rule_counter(rule: Rule, i: int) -> Column:
     return F.count_if(rule.flag(c)).alias(f"f{i}")
 
 
-def suite_counts(df: DataFrame, suite: Suite) -> DataFrame:
-    """One row: ``total`` and ``f<i>`` for every row and null-rate rule (one scan, no shuffle)."""
+def suite_counts(df: DataFrame, suite: Suite, *more: Column) -> DataFrame:
+    """One row: ``total``, ``f<i>`` for every row and null-rate rule, and ``more`` aggregates (one scan, no shuffle)."""
     require_columns(df, suite.columns, f"suite {suite.table}")
     counters = [_rule_counter(r, i) for i, r in enumerate(suite.rules) if r.kind != "unique"]
-    return df.agg(F.count(F.lit(1)).alias("total"), *counters)
+    return df.agg(F.count(F.lit(1)).alias("total"), *counters, *more)
 
 
-def evaluate_suite(df: DataFrame, suite: Suite) -> DataFrame:
-    """One verdict per rule of ``suite`` (with ``rule_order``), even on an empty table."""
-    counts = suite_counts(df, suite)
+def _with_unique_counts(counts: DataFrame, df: DataFrame, suite: Suite) -> DataFrame:
     for i, r in enumerate(suite.rules):
         if r.kind == "unique":
             dup = duplicate_key_rows(df, r.column).withColumnRenamed("rows", f"f{i}")
             # both sides are global aggregates: exactly one row each
             counts = counts.crossJoin(F.broadcast(dup))
-    return counts_to_verdicts(counts, suite)
+    return counts
 
 
-def counts_to_verdicts(counts: DataFrame, suite: Suite) -> DataFrame:
-    """Verdicts from a one-row frame holding ``total`` and ``f<i>`` for every rule."""
-    specs = F.array(
+def evaluate_suite(df: DataFrame, suite: Suite) -> DataFrame:
+    """One verdict per rule of ``suite`` (with ``rule_order``), even on an empty table."""
+    return counts_to_verdicts(_with_unique_counts(suite_counts(df, suite), df, suite), suite)
+
+
+def _rule_specs(suite: Suite) -> Column:
+    return F.array(
         *[
             F.struct(
                 F.lit(i).alias("ord"),
@@ -84,34 +86,42 @@ def counts_to_verdicts(counts: DataFrame, suite: Suite) -> DataFrame:
             for i, r in enumerate(suite.rules)
         ]
     )
-    long = counts.select(F.col("total").cast("bigint").alias("total"), F.inline(specs))
+
+
+def counts_to_verdicts(counts: DataFrame, suite: Suite) -> DataFrame:
+    """Verdicts from a one-row frame holding ``total`` and ``f<i>`` for every rule."""
+    long = counts.select(F.col("total").cast("bigint").alias("total"), F.inline(_rule_specs(suite)))
     return rule_verdicts(long, F.lit(suite.table))
 
 
 def rule_verdicts(long: DataFrame, table_name: Column) -> DataFrame:
     """Verdict rows from (total, ord, column_name, check_name, dimension, kind, threshold, sev, failed)."""
-    total, failed = F.col("total"), F.col("failed")
-    is_rate = F.col("kind") == "null_rate"
+    return long.select(*_rule_columns(F.col, F.col("total"), table_name))
+
+
+def _rule_columns(of: Callable[[str], Column], total: Column, table_name: Column) -> list[Column]:
+    """Order and verdict of one rule, whose description ``of`` gives by name."""
+    failed, is_rate = of("failed"), of("kind") == "null_rate"
     passed = F.when(
         is_rate,
-        (total == 0) | (failed.cast("double") / F.greatest(total, F.lit(1)).cast("double") <= F.col("threshold")),
+        (total == 0) | (failed.cast("double") / F.greatest(total, F.lit(1)).cast("double") <= of("threshold")),
     ).otherwise(failed == 0)
-    message = F.when(is_rate, null_rate_message(failed, total, F.col("threshold"))).otherwise(
-        rows_failed_message(failed, total, F.col("check_name"))
+    message = F.when(is_rate, null_rate_message(failed, total, of("threshold"))).otherwise(
+        rows_failed_message(failed, total, of("check_name"))
     )
     cols = verdict(
         table_name,
-        F.col("column_name"),
-        F.col("check_name"),
-        F.col("dimension"),
+        of("column_name"),
+        of("check_name"),
+        of("dimension"),
         passed,
         total,
         failed,
-        F.col("threshold"),
-        F.col("sev"),
+        of("threshold"),
+        of("sev"),
         message,
     )
-    return long.select(F.col("ord").alias(ORDER_COLUMN), *cols)
+    return [of("ord").alias(ORDER_COLUMN), *cols]
 
 
 def drop_order(df: DataFrame) -> DataFrame:
@@ -229,15 +239,16 @@ def orphan_fk_verdict(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("failed")
     )
     both = total.crossJoin(F.broadcast(orphans))
-    failed = F.col("failed")
-    msg = F.concat(
-        failed.cast("string"), F.lit(f" {column} values missing from {parent_table}.{parent_column}")
-    )
-    return both.select(
+    return both.select(*_fk_columns(ForeignKey(child_table, column, parent_table, parent_column), F.col("failed"), order))
+
+
+def _fk_columns(fk: ForeignKey, failed: Column, order: int) -> list[Column]:
+    msg = F.concat(failed.cast("string"), F.lit(f" {fk.column} values missing from {fk.parent}.{fk.parent_column}"))
+    return [
         F.lit(order).alias(ORDER_COLUMN),
         *verdict(
-            F.lit(child_table),
-            F.lit(column),
+            F.lit(fk.child),
+            F.lit(fk.column),
             F.lit("referential_integrity"),
             F.lit(CONSISTENCY),
             failed == 0,
@@ -247,6 +258,26 @@ def orphan_fk_verdict(
             F.lit("high"),
             msg,
         ),
+    ]
+
+
+def orphan_totals(child: DataFrame, keys: Sequence[ForeignKey], parents: dict[str, DataFrame]) -> DataFrame:
+    """One row, ``orphans<i>``: child rows without a parent, for all ``keys`` from one pass over the child.
+
+    Values are counted before the anti join, like in :func:`orphan_values`.
+    """
+    for fk in keys:
+        require_columns(child, [fk.column], f"foreign key {fk.child}.{fk.column}")
+        require_columns(parents[fk.parent], [fk.parent_column], f"parent key {fk.parent}.{fk.parent_column}")
+    pairs = F.array(*(F.struct(F.lit(i).alias("fk"), F.col(k.column).cast("string").alias("value")) for i, k in enumerate(keys)))
+    counts = child.select(F.inline(pairs)).where(F.col("value").isNotNull()).groupBy("fk", "value").agg(F.count(F.lit(1)).alias("rows"))
+    known = None
+    for i, k in enumerate(keys):
+        part = parents[k.parent].select(F.lit(i).alias("fk"), F.col(k.parent_column).cast("string").alias("value"))
+        known = part if known is None else known.unionByName(part)
+    orphans = counts.join(known, ["fk", "value"], "left_anti")
+    return orphans.agg(
+        *(F.coalesce(F.sum(F.when(F.col("fk") == i, F.col("rows"))), F.lit(0)).cast("bigint").alias(f"orphans{i}") for i in range(len(keys)))
     )
 
 
@@ -279,6 +310,11 @@ def freshness_verdict(
         .agg(F.count(F.lit(1)).alias("total"), F.max("_ts").alias("_max"))
         .select("total", parsing.truncate_to_second(F.col("_max")).alias("latest"))
     )
+    return agg.select(*_freshness_columns(ts_column, as_of, max_days, table_name, order))
+
+
+def _freshness_columns(ts_column: str, as_of: dt.datetime, max_days: float, table_name: str, order: int) -> list[Column]:
+    """The freshness verdict from ``total`` and ``latest``."""
     as_of_lit = parsing.ntz_literal(as_of.replace(microsecond=0))
     # both times are zone-less: their plain difference ignores the session zone's clock changes
     secs = (as_of_lit - F.col("latest")).cast("interval second").cast("bigint")
@@ -289,7 +325,7 @@ def freshness_verdict(
         F.concat(F.lit("latest transaction "), age_text, F.lit(f"d old, threshold {max_days:g}d"))
     )
     failed = F.when(passed, F.lit(0)).otherwise(F.col("total"))
-    return agg.select(
+    return [
         F.lit(order).alias(ORDER_COLUMN),
         *verdict(
             F.lit(table_name),
@@ -303,7 +339,34 @@ def freshness_verdict(
             F.lit("high"),
             message,
         ),
-    )
+    ]
+
+
+def evaluate_fact_table(
+    df: DataFrame,
+    suite: Suite,
+    keys: Sequence[ForeignKey],
+    parents: dict[str, DataFrame],
+    ts_column: str,
+    as_of: dt.datetime | None = None,
+    max_days: float = 2.0,
+) -> DataFrame:
+    """The verdicts of ``suite``, then of each foreign key, then of freshness, from shared scans.
+
+    One scan answers all row rules and finds the newest time, one counts the values of all
+    foreign keys, and each uniqueness rule reads its own column.
+    """
+    require_columns(df, [ts_column], f"freshness {suite.table}.{ts_column}")
+    ts = parsing.to_timestamp_ntz(F.col(ts_column)) if dict(df.dtypes)[ts_column] == "string" else F.col(ts_column)
+    counts = _with_unique_counts(suite_counts(df, suite, F.max(ts).alias("latest")), df, suite)
+    counts = counts.crossJoin(F.broadcast(orphan_totals(df, keys, parents)))
+    counts = counts.withColumn("latest", parsing.truncate_to_second(F.col("latest")))
+    counts = counts.withColumn("total", F.col("total").cast("bigint"))
+    n = len(suite.rules)
+    rules = F.transform(_rule_specs(suite), lambda s: F.struct(*_rule_columns(lambda name: s[name], F.col("total"), F.lit(suite.table))))
+    others = [F.struct(*_fk_columns(fk, F.col(f"orphans{i}"), n + i)) for i, fk in enumerate(keys)]
+    others.append(F.struct(*_freshness_columns(ts_column, as_of or utc_now(), max_days, suite.table, n + len(keys))))
+    return counts.select(F.inline(F.concat(rules, F.array(*others))))
 
 
 def null_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:

@@ -76,6 +76,16 @@ class Suite:
         return [r for r in self.rules if r.kind == "row" and r.gates]
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """A checked (never enforced) reference from a child column to a parent key."""
+
+    child: str
+    column: str
+    parent: str
+    parent_column: str
+
+
 def not_null(column: str) -> Rule:
     return Rule(column, "not_nullable", COMPLETENESS, "high", violation=lambda c: c.isNull())
 

@@ -6,8 +6,6 @@ the landing layer; callers may build their own suites from the same builders.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from vetline.operators import rules as R
 
 # Allowed values of the coded columns.
@@ -88,19 +86,9 @@ TRANSACTIONS = R.Suite(
 SUITES = {"customers": CUSTOMERS, "products": PRODUCTS, "transactions": TRANSACTIONS}
 
 
-@dataclass(frozen=True)
-class ForeignKey:
-    """A checked (never enforced) reference from a child column to a parent key."""
-
-    child: str
-    column: str
-    parent: str
-    parent_column: str
-
-
 FOREIGN_KEYS = (
-    ForeignKey("transactions", "customer_id", "customers", "customer_id"),
-    ForeignKey("transactions", "product_id", "products", "product_id"),
+    R.ForeignKey("transactions", "customer_id", "customers", "customer_id"),
+    R.ForeignKey("transactions", "product_id", "products", "product_id"),
 )
 
 # Freshness: the newest valid transaction time may be at most this many days old.

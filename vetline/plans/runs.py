@@ -51,11 +51,11 @@ def _ordered_union(frames: list[DataFrame]) -> DataFrame:
 def raw_verdicts(raw: dict[str, DataFrame], as_of: dt.datetime, suite_map=None) -> DataFrame:
     """The 34 verdicts of a raw run, with ``_seq`` giving their emission order."""
     s = suite_map or suites.SUITES
-    frames = [checks.evaluate_suite(raw[t], s[t]) for t in TABLE_ORDER]
-    for i, fk in enumerate(suites.FOREIGN_KEYS):
-        frames.append(checks.orphan_fk_verdict(raw[fk.child], fk.column, raw[fk.parent], fk.parent_column, fk.child, fk.parent, i))
-    frames.append(checks.freshness_verdict(raw["transactions"], "transaction_ts", as_of, suites.MAX_STALENESS_DAYS))
-    return _ordered_union(frames)
+    parents = [checks.evaluate_suite(raw[t], s[t]) for t in ("customers", "products")]
+    facts = checks.evaluate_fact_table(
+        raw["transactions"], s["transactions"], suites.FOREIGN_KEYS, raw, "transaction_ts", as_of, suites.MAX_STALENESS_DAYS
+    )
+    return _ordered_union([*parents, facts])
 
 
 def curated_verdicts(curated: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
