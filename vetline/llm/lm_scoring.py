@@ -3,6 +3,10 @@
 Two word bigram models, one of the target texts and one of the whole corpus, share their vocabulary
 and smoothing. A document's score is its mean loss under the target model minus that under the
 corpus model: the lower, the closer to the target.
+
+Every word counts, however rare. Documents are kept in parts of limited size. Each part sends its
+distinct n-grams to be counted over all parts and the target, and gets back the counts of those that
+others have too, so no task holds a whole model and a frequent n-gram is one row for each part.
 """
 
 from __future__ import annotations
@@ -11,103 +15,144 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from vetline.llm import counters
-from vetline.llm.columns import with_text_columns
-from vetline.llm.tokens import LOWER_ASCII, Chunk, chunks, span_hashes, split_words
+from vetline.llm.scratch import written
+from vetline.llm.tokens import LOWER_ASCII, Chunk, chunks, mix, span_hashes, split_words
 
-VOCABULARY = 2048
+PART_BYTES = 8 << 20
 SMOOTHING = 8.0
-OTHER, START = 0, 1
+START = np.uint64(0)
 RESULT = "n_tokens long, target_loss double, corpus_loss double, score double"
+_TARGET = -1
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the parts: consecutive rows of about ``PART_BYTES`` of text."""
+    task, size = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        ends = size + np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        size = int(ends[-1]) if len(ends) else size
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array((task << 32) + ends // PART_BYTES)], [*batch.schema.names, "part"])
 
 
-def _word_hashes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+def _words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, A-Z taken as a-z, and each row's range in them. Words are odd, other n-grams even."""
     data = LOWER_ASCII[chunk.data]
     words = split_words(chunk)
-    return span_hashes(data, words.start, words.end).view(np.int64), words.first
+    return span_hashes(data, words.start, words.end) | np.uint64(1), words.first
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [_word_hashes(c)[0] for c in chunks(batch.column(0))]
-        words, n = np.unique(np.concatenate(found) if found else np.empty(0, np.int64), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
-
-
-def shared_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Hashes of the most frequent words of all texts, sorted; A-Z count as a-z."""
-    counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size - 2).collect()
-    return np.sort(np.array([r.word for r in top], np.int64))
-
-
-def _bigrams(chunk: Chunk, vocabulary: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each word and the one before it as one number, and each row's range in them."""
-    hashes, first = _word_hashes(chunk)
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        word = np.where(vocabulary[at] == hashes, at + 2, OTHER)
-    else:
-        word = np.zeros(len(hashes), np.int64)
+def _ngrams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """Three rows of hashes: each word, what it follows, and both together; and each text's range in them."""
+    word, first = _words(chunk)
     before = np.empty_like(word)
     before[1:] = word[:-1]
     before[first[:-1][np.diff(first) > 0]] = START
-    return before * size + word, first
+    context = mix(before + np.uint64(0x9FB21C651E98DF25))
+    pair = mix(context + word * np.uint64(0xA0761D6478BD642F))
+    return np.stack([word, context & ~np.uint64(1), pair & ~np.uint64(1)]).view(np.int64), first
+
 
+def _counter(hashes):
+    """Count what ``hashes`` finds, for each part or about ``PART_BYTES`` of it."""
+
+    def counted(part: int, found: list[np.ndarray]) -> pa.RecordBatch:
+        grams, n = np.unique(np.concatenate(found, axis=None), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), part)), pa.array(grams), pa.array(n)], ["part", "gram", "n"])
 
-def _bigram_counts(texts: DataFrame, vocabulary: Broadcast, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = counters.Counter(size * size)
+        part, found, size = None, [], 0
         for batch in batches:
-            for chunk in chunks(batch.column(0)):
-                seen.add(_bigrams(chunk, vocabulary.value, size)[0])
-        for b, width, raw in seen.blocks():
-            yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([width], pa.int32()), pa.array([raw])], ["block", "width", "counts"])
+            parts = batch.column("part").to_numpy(zero_copy_only=False)
+            begins = np.flatnonzero(np.diff(parts, prepend=parts[:1] - 1))
+            for i, j in zip(begins, [*begins[1:], len(parts)], strict=True):
+                for chunk in chunks(batch.column("text").slice(i, j - i)):
+                    if found and (parts[i] != part or size >= PART_BYTES):
+                        yield counted(part, found)
+                        found, size = [], 0
+                    part, size = int(parts[i]), size + len(chunk.data)
+                    found.append(hashes(chunk)[0].view(np.int64))
+        if found:
+            yield counted(part, found)
+
+    return count
+
 
-    return counters.total(texts.mapInArrow(count, counters.BLOCK_FIELDS), size * size).reshape(size, size)
+def _counts(texts: DataFrame, hashes) -> DataFrame:
+    return texts.select("part", "text").mapInArrow(_counter(hashes), "part long, gram long, n long")
 
 
-def bigram_losses(counts: np.ndarray, tokens: float) -> np.ndarray:
-    """Natural log loss of each word after each other word, from counts scaled to ``tokens`` in all."""
-    counts = counts * (tokens / max(1, counts.sum()))
-    single = counts.sum(0) + 1.0
-    single /= single.sum()
-    return -np.log((counts + SMOOTHING * single) / (counts.sum(1, keepdims=True) + SMOOTHING)).astype(np.float32)
+def _losses(counts: np.ndarray, total: int, tokens: int, words: int) -> np.ndarray:
+    """Natural log loss of each word after the one before it.
+
+    ``counts`` has a row each for the words, what they follow, and both together. They are scaled
+    from ``total`` to ``tokens`` in all.
+    """
+    scale = tokens / max(1, total)
+    word, context, pair = counts * scale
+    single = (word + 1.0) / (total * scale + words)
+    return -np.log((pair + SMOOTHING * single) / (context + SMOOTHING))
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: DataFrame, text_col: str = "text", target_col: str = "text", keep: list[str] | None = None, size: int = VOCABULARY
+    docs: DataFrame, target: DataFrame, text_col: str = "text", target_col: str = "text", keep: list[str] | None = None
 ) -> DataFrame:
     """``docs`` with the loss of each whole text under both models, in nats for each word.
 
     New columns: ``n_tokens, target_loss, corpus_loss, score``, the last being the difference; lower
-    is closer to the target. The vocabulary and the corpus model are counted over all of ``docs``,
-    whose counts are scaled to the size of ``target`` so that both models are smoothed alike. The
-    other words count as one. Texts that are null or without words have null losses and score. An
-    empty target makes the target model uniform. ``keep`` names the columns of ``docs`` to return, all
-    by default; a column with a new one's name is replaced.
+    is closer to the target. The vocabulary is every word of ``docs`` and ``target``, with A-Z taken as
+    a-z. The corpus model is counted over all of ``docs``, whose counts are scaled to the size of
+    ``target`` so that both models are smoothed alike. Texts that are null or without words have null
+    losses and score. An empty target makes both models uniform. ``keep`` names the columns of ``docs``
+    to return, all by default; a column with a new one's name is replaced.
     """
-    context = docs.sparkSession.sparkContext
-    corpus = docs.select(F.col(text_col).cast("string").alias("text"))
-    wanted = target.select(F.col(target_col).cast("string").alias("text"))
-    vocabulary = context.broadcast(shared_vocabulary(corpus, size))
-    near, whole = _bigram_counts(wanted, vocabulary, size), _bigram_counts(corpus, vocabulary, size)
-    losses = context.broadcast([bigram_losses(c, float(near.sum())) for c in (near, whole)])
-
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        n, sums = np.zeros(len(texts), np.int64), np.zeros((2, len(texts)))
-        for chunk in chunks(texts):
-            pairs, first = _bigrams(chunk, vocabulary.value, size)
-            rows = slice(chunk.first, chunk.first + chunk.rows)
-            n[rows] = np.diff(first)
-            for k, table in enumerate(losses.value):
-                total = np.concatenate([[0.0], np.cumsum(table.ravel()[pairs], dtype=np.float64)])
-                sums[k, rows] = total[first[1:]] - total[first[:-1]]
+    new = T.StructType.fromDDL(RESULT)
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in new.names]
+    others = [docs[c].alias(c) for c in kept if c != text_col]
+    packed = docs.select(F.struct(*others, F.lit(True).alias("_")).alias("row"), docs[text_col].cast("string").alias("text"))
+    texts = written(packed.mapInArrow(_in_parts, T.StructType([*packed.schema, T.StructField("part", T.LongType())])), "parts")
+    wanted = target.select(F.lit(_TARGET).cast("long").alias("part"), F.col(target_col).cast("string").alias("text"))
+
+    near, whole = (F.sum(F.when(c, F.col("n")).otherwise(0)) for c in (F.col("part") == _TARGET, F.col("part") != _TARGET))
+    words = _counts(texts, _words).unionByName(_counts(wanted, _words)).groupBy("gram").agg(near.alias("near"), whole.alias("whole"))
+    n_words, *totals = words.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("near", "whole"))).first()
+
+    by_gram = Window.partitionBy("gram")
+    grams = _counts(texts, _ngrams).unionByName(_counts(wanted, _ngrams))
+    grams = grams.select("part", "gram", "n", near.over(by_gram).alias("near"), whole.over(by_gram).alias("whole"))
+    elsewhere = grams.where((F.col("part") != _TARGET) & ((F.col("near") > 0) | (F.col("whole") > F.col("n")))).drop("n")
+
+    with_text = text_col in kept
+    out = T.StructType([texts.schema["row"], *([texts.schema["text"]] if with_text else []), *new])
+
+    def score(rows: pa.Table, counted: pa.Table) -> pa.Table:
+        n, sums = np.zeros(len(rows), np.int64), np.zeros((2, len(rows)))
+        found, done = [], 0
+        for column in rows.column("text").chunks:
+            found += [(done + chunk.first, *_ngrams(chunk)) for chunk in chunks(column)]
+            done += len(column)
+        own, whole = np.unique(np.concatenate([grams for _, grams, _ in found], axis=None), return_counts=True)
+        seen = [np.zeros_like(whole), whole]
+        if len(counted):
+            at = np.searchsorted(own, counted.column("gram").to_numpy())
+            for k, c in enumerate(("near", "whole")):
+                seen[k][at] = counted.column(c).to_numpy()
+        for begin, grams, first in found:
+            at, here = np.searchsorted(own, grams), slice(begin, begin + len(first) - 1)
+            n[here] = np.diff(first)
+            for k in range(2):
+                total = np.concatenate([[0.0], np.cumsum(_losses(seen[k][at], totals[k], totals[0], n_words))])
+                sums[k, here] = total[first[1:]] - total[first[:-1]]
         mean = sums / np.maximum(n, 1)
-        return [pa.array(n), *(pa.array(x, mask=n == 0) for x in (mean[0], mean[1], mean[0] - mean[1]))]
+        made = [pa.array(n), *(pa.array(x, mask=n == 0) for x in (mean[0], mean[1], mean[0] - mean[1]))]
+        return pa.Table.from_arrays([rows.column("row"), *([rows.column("text")] if with_text else []), *made], out.names)
 
-    return with_text_columns(docs, text_col, compute, RESULT, keep)
+    scored = texts.groupBy("part").cogroup(elsewhere.groupBy("part")).applyInArrow(score, out)
+    own = [F.col("text").alias(text_col) if c == text_col else F.col("row")[c].alias(c) for c in kept]
+    return scored.select(*own, *new.names)
