@@ -54,6 +54,19 @@ def test_values_keep_their_format_and_stay_linked(spark):
     assert all(a != b for a, b in zip(new, other, strict=True))
 
 
+def test_only_cards_with_a_valid_check_digit_are_replaced(spark):
+    kept = ["9807915762804490", "9807 9157 6280 4490", "1700000000123", "978-3-16-148410-1", "1 2 3 " * 30_000]
+    card, phone = "4111 1111 1111 1111", "555-123-4567"
+    rows = [card, phone, f"{card} 123", f"12 {card}", f"2027 {card}", f"{phone} {phone}", f"{phone} {card}", f"{card} 9807 9157 6280 4490", f"{card} 10.20.30.40"]
+    docs = spark.createDataFrame(list(enumerate(kept + rows)), "doc_id long, text string")
+    found = [r.text for r in pseudonymise(docs, "k").orderBy("doc_id").collect()]
+    assert found[: len(kept)] == kept
+    new_card, new_phone, *mixed = found[len(kept) :]
+    assert new_card != card and valid_check_digit(new_card) and new_phone != phone
+    assert mixed[:-1] == [r.replace(card, new_card).replace(phone, new_phone) for r in rows[2:-1]]
+    assert mixed[-1].startswith(f"{new_card} ") and not mixed[-1].endswith("10.20.30.40")
+
+
 def test_rules_and_model_judge_every_address(spark):
     urls = {
         "https://Shop.EXAMPLE.com/en/1?x=/net/es/": ("shop.example.com", "/en/1", "example.com/en/", "block"),

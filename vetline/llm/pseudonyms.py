@@ -1,7 +1,7 @@
 """Pseudonyms for personal data that keep its format and link equal values across documents.
 
 Card and phone numbers, network addresses, dates, e-mail addresses and access tokens are found and
-validated in whole texts. Each value is permuted within its own format by a Feistel network whose
+validated in whole texts; a long number whose check digit is wrong is no card and stays. Each value is permuted within its own format by a Feistel network whose
 rounds are keyed hashes: the same value always gets the same pseudonym, different values get
 different ones, and without the key no pseudonym leads back. Only Spark SQL functions are used.
 """
@@ -24,7 +24,12 @@ ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)"
-ANY = f"{EMAIL}|{TOKEN}|(?=[0-9+(])(?:{ADDRESS}|{DATE}|{CARD}|{PHONE})"
+#: All digits of a row of numbers, which can hold cards and phone numbers side by side.
+RUN = rf"(?<!\d)\d(?:\d|[ -](?!{ADDRESS}|{DATE})\d){{12,}}+"
+GROUPED = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
+LONGER = r"(?<!\d)\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}(?!\d)"
+IN_RUN = rf"<[^>]+>|{GROUPED}|(?<!\d-){PHONE}(?!-\d)"
+ANY = f"{EMAIL}|{TOKEN}|(?=[0-9+(])(?:{ADDRESS}|{DATE}|{RUN}|{PHONE})"
 #: What every one of them holds.
 HINT = "[0-9@]"
 
@@ -72,6 +77,10 @@ def _check_sum(text: Column, doubled: int) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, v: total + v - F.when(v > 9, 9).otherwise(0))
 
 
+def _valid(number: Column) -> Column:
+    return _check_sum(number, 1) % 10 == 0
+
+
 def date_pseudonym(text: Column, key: str) -> Column:
     """Another day of the same century.
 
@@ -100,14 +109,14 @@ def date_pseudonym(text: Column, key: str) -> Column:
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one value that ``ANY`` has found.
 
-    What stays: punctuation and length; the first digit of a card number, and the validity of its
-    check digit; the country code of a phone number; the last label of an e-mail address, which
+    A card number whose check digit is wrong stays as it is. What stays of the others: punctuation and
+    length; the first digit of a card number, and the validity of its check digit; the country code of a phone number; the last label of an e-mail address, which
     becomes lower case. A network address is permuted as 32 bits, a date as a day of its century.
     """
     fits = lambda pattern: found.rlike(f"^(?:{pattern})$")
     email, address = found.contains("@"), fits(ADDRESS)
     card = ~email & fits(CARD)
-    checked = card & (_check_sum(found, 1) % 10 == 0)
+    checked = card & _valid(found)
     head = F.when(card, F.substring(found, 1, 1)).otherwise(F.regexp_extract(found, r"^\+\d{1,3}(?=[ .(-])", 0))
     tail = F.when(email, F.lower(F.regexp_extract(found, r"\.[^.@]+$", 0))).when(checked, F.substring(found, -1, 1)).otherwise("")
     cut = F.struct(found.alias("all"), head.alias("head"), tail.alias("tail"), checked.alias("checked"), address.alias("address"))
@@ -127,13 +136,33 @@ def pseudonym(found: Column, key: str) -> Column:
         return F.when(c["address"], octets).otherwise(filled)
 
     moved = _let(_let(cut, split), lambda p: _let(permuted(p["core"], p["alphabet"], key), lambda m: joined(p, m)))
-    return F.when(fits(DATE), date_pseudonym(found, key)).otherwise(moved)
+    return F.when(fits(DATE), date_pseudonym(found, key)).when(card & ~_valid(found), found).otherwise(moved)
+
+
+def _within(found: Column, key: str) -> Column:
+    """What ``ANY`` has found with its values replaced: one, or those in a row of digits that is no card itself.
+
+    In such a row, every group of digits may begin a card. Cards are put in angle brackets, so that
+    phone numbers are only looked for between them.
+    """
+    row = found.rlike(f"^{RUN}$") & ~(found.rlike(f"^{CARD}$") & _valid(found))
+    begun = F.concat(*(F.regexp_extract_all(found, F.lit(rf"(?<!\d)(?=({p}))\d+"), 1) for p in (GROUPED, LONGER)))
+    cards = F.array_distinct(F.filter(begun, _valid))
+    marked = F.aggregate(cards, found, lambda text, card: F.replace(text, card, F.concat(F.lit("<"), card, F.lit(">"))))
+
+    def replaced(text: Column) -> Column:
+        values = F.transform(F.regexp_extract_all(text, F.lit(f"({IN_RUN})"), 1), lambda v: F.translate(v, "<>", ""))
+        values = F.when(row, values).otherwise(F.array(found))
+        parts = F.when(row, F.split(text, IN_RUN, -1)).otherwise(F.array(F.lit(""), F.lit("")))
+        return _woven(parts, F.transform(values, lambda v: pseudonym(v, key)))
+
+    return _let(F.when(row, marked).otherwise(found), replaced)
 
 
 def pseudonymised(text: Column, key: str) -> Column:
     """A text with every personal value replaced; all other characters stay."""
     values = F.regexp_extract_all(text, F.lit(f"({ANY})"), 1)
-    return F.when(text.rlike(HINT) & text.rlike(ANY), _woven(F.split(text, ANY, -1), F.transform(values, lambda v: pseudonym(v, key)))).otherwise(text)
+    return F.when(text.rlike(HINT) & text.rlike(ANY), _woven(F.split(text, ANY, -1), F.transform(values, lambda v: _within(v, key)))).otherwise(text)
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
