@@ -67,6 +67,26 @@ def test_only_cards_with_a_valid_check_digit_are_replaced(spark):
     assert mixed[-1].startswith(f"{new_card} ") and not mixed[-1].endswith("10.20.30.40")
 
 
+@pytest.mark.parametrize(
+    ("value", "shape"),
+    [
+        ("9233A8EC04DBEBAB91AB85687D33EEAA", r"[0-9A-F]{32}"),
+        ("+15551234567", r"\+\d{11}"),
+        ("5551234567", r"\d{10}"),
+        ("+33 1 23 45 67 89", r"\+33 \d \d\d \d\d \d\d \d\d"),
+        ("-bob@example.com", r"-[a-z0-9]{3}@[a-z0-9]{7}\.com"),
+        ("_bob@example.com", r"_[a-z0-9]{3}@[a-z0-9]{7}\.com"),
+        ("31/12/1999", r"[0-3]\d/[01]\d/19\d\d"),
+        ("12/31/1999", r"[01]\d/[0-3]\d/19\d\d"),
+        ("31.12.1999", r"[0-3]\d\.[01]\d\.19\d\d"),
+        ("1999/12/31", r"19\d\d/[01]\d/[0-3]\d"),
+    ],
+)
+def test_other_usual_forms_are_replaced(spark, value, shape):
+    found = pseudonymise(spark.createDataFrame([(f'a = "{value}".',)], "text string"), "k").first().text
+    assert re.fullmatch(f'a = "{shape}"\\.', found) and value not in found
+
+
 def test_rules_and_model_judge_every_address(spark):
     urls = {
         "https://Shop.EXAMPLE.com/en/1?x=/net/es/": ("shop.example.com", "/en/1", "example.com/en/", "block"),

@@ -18,12 +18,18 @@ DIGITS = "0123456789"
 HEX = "0123456789abcdef"
 ALNUM = "0123456789abcdefghijklmnopqrstuvwxyz"
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
-TOKEN = r"\b(?=[0-9a-f]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,128}\b"
+EMAIL = r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
+TOKEN = r"\b(?=[0-9A-Fa-f]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,128}\b"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
-DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+_YEAR, _DAY = r"(?:19|20)\d\d", r"(?:0?[1-9]|[12]\d|3[01])"
+_ISO = rf"(?<![\d-]){_YEAR}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+_OTHER_DATES = "|".join(rf"{_YEAR}{s}{_DAY}{s}{_DAY}|{_DAY}{s}{_DAY}{s}{_YEAR}" for s in ("/", r"\.", "-"))
+DATE = rf"(?:{_ISO}|(?<![\d./-])(?:{_OTHER_DATES})(?!\d|[./-]\d))"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)"
+_SPACED = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)"
+_ABROAD = r"(?<![\d+])\+[1-9](?:[ ./-]?\(?\d\)?){7,14}(?!\d)"
+_UNSPACED = r"(?<![\w.+-])1?[2-9]\d{9}(?!\w|\.\d)"
+PHONE = f"(?:{_SPACED}|{_ABROAD}|{_UNSPACED})"
 #: All digits of a row of numbers, which can hold cards and phone numbers side by side.
 RUN = rf"(?<!\d)\d(?:\d|[ -](?!{ADDRESS}|{DATE})\d){{12,}}+"
 GROUPED = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
@@ -82,12 +88,19 @@ def _valid(number: Column) -> Column:
 
 
 def date_pseudonym(text: Column, key: str) -> Column:
-    """Another day of the same century.
+    """Another day of the same century, with the year, month and day in the same order.
 
     1900-1999 has 36,524 = 92 * 397 days and 2000-2099 has 36,525 = 75 * 487, so the two factors of
-    a day's number take turns in a Feistel network and always name a day. Not a date: unchanged.
+    a day's number take turns in a Feistel network and always name a day. If the year comes last, the
+    day comes first unless only the second number can be one. Not a date: unchanged.
     """
-    day = F.try_to_date(text, "yyyy-MM-dd")
+    part = lambda i: F.lpad(F.regexp_extract(text, r"^(\d+)([-/.])(\d+)[-/.](\d+)$", i), 2, "0")
+    year_first = text.rlike(r"^\d{4}")
+    month_first = ~year_first & (part(3) > "12")
+    year = F.regexp_extract(text, r"\d{4}", 0)
+    month = F.when(year_first | ~month_first, part(3)).otherwise(part(1))
+    date = F.concat_ws("-", year, month, F.when(year_first, part(4)).when(month_first, part(3)).otherwise(part(1)))
+    day = F.try_to_date(date, "yyyy-MM-dd")
     old = F.year(day) < 2000
     first = F.when(old, F.lit("1900-01-01")).otherwise("2000-01-01").cast("date")
     a, b = F.when(old, 92).otherwise(75), F.when(old, 397).otherwise(487)
@@ -103,7 +116,13 @@ def date_pseudonym(text: Column, key: str) -> Column:
         )
 
     moved = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: (s["x"] * b + s["y"]).cast("int"))
-    return F.coalesce(F.date_add(first, moved).cast("string"), text)
+
+    def ordered(new: Column) -> Column:
+        y, m, d = F.substring(new, 1, 4), F.substring(new, 6, 2), F.substring(new, 9, 2)
+        mark = F.regexp_extract(text, "[-/.]", 0)
+        return F.when(year_first, F.concat(y, mark, m, mark, d)).when(month_first, F.concat(m, mark, d, mark, y)).otherwise(F.concat(d, mark, m, mark, y))
+
+    return F.coalesce(_let(F.date_add(first, moved).cast("string"), ordered), text)
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -111,7 +130,7 @@ def pseudonym(found: Column, key: str) -> Column:
 
     A card number whose check digit is wrong stays as it is. What stays of the others: punctuation and
     length; the first digit of a card number, and the validity of its check digit; the country code of a phone number; the last label of an e-mail address, which
-    becomes lower case. A network address is permuted as 32 bits, a date as a day of its century.
+    becomes lower case; the upper case of a token. A network address is permuted as 32 bits, a date as a day of its century.
     """
     fits = lambda pattern: found.rlike(f"^(?:{pattern})$")
     email, address = found.contains("@"), fits(ADDRESS)
@@ -133,7 +152,8 @@ def pseudonym(found: Column, key: str) -> Column:
         octets = F.concat_ws(".", *(F.conv(F.substring(moved, i, 2), 16, 10) for i in (1, 3, 5, 7)))
         check = F.pmod(-_check_sum(F.concat(c["head"], moved), 0), F.lit(10)).cast("string")
         filled = F.concat(c["head"], _woven(F.split(p["own"], "[0-9a-z]", -1), _chars(moved)), F.when(c["checked"], check).otherwise(c["tail"]))
-        return F.when(c["address"], octets).otherwise(filled)
+        upper = fits(TOKEN) & (found == F.upper(found))
+        return F.when(c["address"], octets).when(upper, F.upper(filled)).otherwise(filled)
 
     moved = _let(_let(cut, split), lambda p: _let(permuted(p["core"], p["alphabet"], key), lambda m: joined(p, m)))
     return F.when(fits(DATE), date_pseudonym(found, key)).when(card & ~_valid(found), found).otherwise(moved)
