@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vetline.llm.components import components
 from vetline.llm.embedding_join import bucket_keys, near_vectors, tables_needed
 from vetline.llm.shingle_join import near_copies
+from vetline.llm.tokens import shingle_sets
 
 
 def roots(nodes, links):
@@ -57,6 +59,19 @@ def test_near_copies_equal_all_pairs(spark):
     assert len(found) == len(texts)
 
 
+def test_a_set_at_the_threshold_joins_a_large_group_through_one_member(spark):
+    """Sets of 100 and 103 words with 87 in common; the group's other sets have 102 or 104 and link with the second only."""
+    place = lambda w: int(next(shingle_sets(pa.array([w]), 1))[1][0])
+    words = sorted((f"w{i}" for i in range(117)), key=place)
+    only_one, only_group, odd, common = words[:13], words[13:29], words[29:30], words[30:]
+    others = [only_group + [w for w in common if w != left_out] for left_out in common[-50:]] + [only_group + odd + common]
+    texts = [only_one + common, only_group + common, *others]
+    assert [len(t) for t in texts] == [100, 103, *[102] * 50, 104]
+    assert [100 * len({*texts[0]} & {*t}) >= 75 * len({*texts[0]} | {*t}) for t in texts] == [True, True, *[False] * 51]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in near_copies(docs, width=1).collect()} == {0}
+
+
 def test_near_copies_of_nothing_and_without_ids(spark):
     schema = "doc_id long, text string"
     assert near_copies(spark.createDataFrame([], schema)).collect() == []

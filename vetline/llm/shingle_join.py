@@ -246,7 +246,8 @@ def _open_groups(shared: DataFrame, groups: DataFrame, percent: int) -> tuple[Da
         F.count("*").alias("shared"), F.max("at").alias("i"), F.max("at_").alias("j")
     )
     ends = [F.greatest("lo_", F.ceil(F.col("n") * percent / 100)), F.least("hi_", F.floor(F.col("n") * 100 / percent))]
-    least = F.least(*(_least_overlap(F.col("n"), e, percent) for e in ends))
+    # By rounding, sizes in between can need one shared token less than both ends.
+    least = F.least(*(_least_overlap(F.col("n"), e, percent) for e in ends)) - F.when(F.col("lo_") < F.col("hi_"), 1).otherwise(0)
     single = (F.col("members_") > 1) | _can_link(F.col("n"), F.col("hi_"), percent)
     near = written(near.where((F.col("shared") >= least) & single).select(F.col("a").alias("id"), F.col("g_").alias("g")), "queries")
     members = sizes.select(F.col("a").alias("id"), "g").join(near.select("g").distinct(), "g", "left_semi")
