@@ -2,7 +2,7 @@
 
 ``base`` holds ``documents.parquet`` (doc_id, text, lang), ``labels.parquet`` (doc_id, quality),
 ``embeddings.parquet`` (vec_id, embedding), ``pages.parquet`` (page_id, url) and
-``benchmark.parquet`` (text).
+``benchmark.parquet`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vetline.llm import (
     embedding_join,
     language_mixture,
+    lexical_search,
     lm_scoring,
     packing,
     pseudonyms,
@@ -102,6 +103,11 @@ def domain_scores(spark: SparkSession, base: str) -> DataFrame:
     return lm_scoring.cross_entropy_difference(docs, _table(spark, base, "benchmark"), keep=["doc_id"])
 
 
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """A quality score for every document, learned from the labels of four of five folds."""
     counted = quality_rules.text_counts(_table(spark, base, "documents").select("doc_id", "text"), keep=["doc_id"])

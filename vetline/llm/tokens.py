@@ -73,10 +73,27 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
         i = j
 
 
-def split_words(chunk: Chunk) -> Words:
-    """Find the words of every row of a chunk."""
+def pieces(column: pa.Array, word_byte: np.ndarray = _WORD_BYTE, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    """Like ``chunks``, but a row longer than ``size`` comes in several pieces, cut between words.
+
+    Each piece is a chunk of one row with the same ``first``. A word longer than ``size`` stays whole.
+    """
+    for chunk in chunks(column, size):
+        data = chunk.data
+        while chunk.rows == 1 and len(data) > size:
+            gaps = np.flatnonzero(word_byte[data[:size]] == 0)
+            cut = int(gaps[-1]) + 1 if len(gaps) else size + int(np.argmin(word_byte[data[size:]]))
+            if word_byte[data[cut - 1]] and word_byte[data[cut]]:
+                break
+            yield Chunk(chunk.first, data[:cut], np.array([0, cut]))
+            data = data[cut:]
+        yield Chunk(chunk.first, data, np.array([0, len(data)])) if chunk.rows == 1 else chunk
+
+
+def split_words(chunk: Chunk, word_byte: np.ndarray = _WORD_BYTE) -> Words:
+    """Find the words of every row of a chunk; ``word_byte`` marks the bytes that words consist of."""
     n = len(chunk.data)
-    inside = _WORD_BYTE[chunk.data]
+    inside = word_byte[chunk.data]
     edge = np.zeros(n + 1, np.uint8)
     edge[1:] = inside
     edge[chunk.at] = 0
