@@ -17,12 +17,14 @@ def with_text_columns(
     fields: str,
     keep: Sequence[str] | None = None,
     into: str | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """``docs`` with the columns ``fields`` that ``compute`` returns for each batch of texts.
 
     ``keep`` names the columns of ``docs`` to return, all by default. A column that ``docs`` already
     has under a new name is replaced. With ``into``, the new columns come as one struct of that name, so
-    that no others can clash with them.
+    that no others can clash with them. ``rows`` limits how many rows are computed at once, where new
+    columns take much memory.
     """
     new = T.StructType.fromDDL(fields)
     made = [into] if into else new.names
@@ -33,7 +35,7 @@ def with_text_columns(
     out = T.StructType([packed.schema["row"], *([packed.schema["text"]] if with_text else []), T.StructField("new", new)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows or max(b.num_rows, 1))):
             found = pa.StructArray.from_arrays(list(compute(batch.column("text"))), new.names)
             yield pa.RecordBatch.from_arrays([*batch.columns[: 1 + with_text], found], [f.name for f in out])
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetline.llm import (
+    byte_pairs,
     embedding_join,
     language_mixture,
     lexical_search,
@@ -129,3 +130,20 @@ def subword_ids(spark: SparkSession, base: str) -> DataFrame:
     decoded = subwords.decode_ids(encoded.withColumnRenamed("text", "original"), model)
     same = F.col("text").eqNullSafe(F.col("original"))
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))
+
+
+def byte_pair_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes that they decode to.
+
+    The ranks are those of ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = f.read()
+    docs = _table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = byte_pairs.encode_texts(docs, ranks, keep=["doc_id"], decoded_col="decoded")
+    return found.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
