@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from vetline.llm.columns import with_text_columns
 
 #: Contractions, letters, digits, other characters (each with a space before), and white space.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}++|\p{N}++|[^\s\p{L}\p{N}]++)|\s+(?!\S)|\s+"""
 
 #: Words remembered, words taken from a text at once, tokens decoded at once, and bytes of a long word.
-REMEMBERED, WORDS, TOKENS, LONG = 250_000, 200_000, 500_000, 64
+REMEMBERED, WORDS, TOKENS, LONG = 300_000, 200_000, 500_000, 64
 #: Rows of which ids are held in memory at once.
 ROWS = 1_000
 
@@ -73,9 +73,11 @@ WITH RECURSIVE step(word, ids) USING KEY (word) AS (
 SELECT word, ids FROM step ORDER BY word
 """
 
+#: Puts the tokens of each text in order and joins the bytes that they stand for.
 JOIN_BYTES = """
-SELECT text, unhex(string_agg(bytes, '' ORDER BY pos)) AS bytes
-FROM tokens LEFT JOIN vocabulary USING (id) GROUP BY text ORDER BY text
+SELECT text, unhex(array_to_string(list_transform(ids, lambda i: bytes[i + 1]), '')) AS bytes
+FROM (SELECT text, list(id ORDER BY pos) AS ids FROM tokens GROUP BY text), vocabulary
+ORDER BY text
 """
 
 
@@ -85,6 +87,7 @@ class BytePairs:
     def __init__(self, ranks: bytes, split: str) -> None:
         self.split = regex.compile(split)
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
+        self.whole = {token: np.int32(rank).tobytes() for token, rank in self.ids.items()}
         self.known: dict[str, bytes] = {}
         self.byte = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
         #: Neighbouring bytes that occur in some token; a word can be cut between all others.
@@ -97,7 +100,8 @@ class BytePairs:
             merges += [(a, b, rank) for a, b in halves if a is not None and b is not None]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._store("merges", dict(zip(("a", "b", "id"), np.array(merges, np.int32).reshape(-1, 3).T, strict=True)))
-        self._store("vocabulary", {"id": np.array([*self.ids.values()], np.int32), "bytes": [t.hex() for t in self.ids]})
+        token_of = {rank: token.hex() for token, rank in self.ids.items()}
+        self._store("vocabulary", {"bytes": [[token_of.get(i, "") for i in range(max(token_of) + 1)]]})
 
     def _store(self, name: str, columns: dict) -> None:
         self.db.register("given", pa.table(columns))
@@ -113,23 +117,29 @@ class BytePairs:
         at, flat = out.offsets.to_numpy(), out.values.to_numpy().astype(np.int32)
         return [flat[i:j].tobytes() for i, j in zip(at[:-1], at[1:], strict=True)]
 
-    def _parts(self, word: bytes) -> list[bytes]:
-        """A long word, cut where no token reaches across."""
-        if len(word) <= LONG:
-            return [word]
+    def _long(self, word: bytes) -> bytes:
+        """Packed ids of a long word, which is cut where no token reaches across."""
         both = np.frombuffer(word, np.uint8)
         cuts = [0, *(np.flatnonzero(~self.together[both[:-1], both[1:]]) + 1).tolist(), len(word)]
-        return [word[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+        parts = [word[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+        some = list(set(parts))
+        ids = dict(zip(some, self._merged(some, MERGE_LONG), strict=True))
+        return b"".join(map(ids.__getitem__, parts))
 
     def _learn(self, words: set[str]) -> None:
         """Remember the packed ids of new words."""
-        parts = {w: self._parts(w.encode()) for w in words}
-        ids = {p: np.int32(self.ids[p]).tobytes() for part in parts.values() for p in part if p in self.ids}
-        rest = {p for part in parts.values() for p in part} - ids.keys()
-        for query, long in ((MERGE, False), (MERGE_LONG, True)):
-            if some := [p for p in rest if (len(p) > LONG) == long]:
-                ids.update(zip(some, self._merged(some, query), strict=True))
-        self.known.update((w, b"".join(ids[p] for p in part)) for w, part in parts.items())
+        rest, raw = [], []
+        for word in words:
+            packed = word.encode()
+            if packed in self.whole:
+                self.known[word] = self.whole[packed]
+            elif len(packed) > LONG:
+                self.known[word] = self._long(packed)
+            else:
+                rest.append(word)
+                raw.append(packed)
+        if rest:
+            self.known.update(zip(rest, self._merged(raw, MERGE), strict=True))
 
     def _words(self, text: str) -> Iterator[list[str]]:
         if len(text) < WORDS:
@@ -148,8 +158,7 @@ class BytePairs:
             nonlocal waiting, size
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            if new := {w for _, words in waiting for w in words if w not in self.known}:
-                self._learn(new)
+            self._learn(set().union(*(words for _, words in waiting)) - self.known.keys())
             for i, words in waiting:
                 parts[i].append(b"".join(map(self.known.__getitem__, words)))
             waiting, size = [], 0
@@ -168,7 +177,7 @@ class BytePairs:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null for null."""
-        flat, row = ids.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(ids)), ids.value_lengths().fill_null(0).to_numpy())
+        flat, row = ids.flatten().fill_null(-1).to_numpy(), np.repeat(np.arange(len(ids)), ids.value_lengths().fill_null(0).to_numpy())
         out = [None if null else [] for null in ids.is_null().to_pylist()]
         for i in range(0, len(flat), TOKENS):
             part = slice(i, i + TOKENS)
