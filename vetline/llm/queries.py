@@ -126,10 +126,9 @@ def subword_ids(spark: SparkSession, base: str) -> DataFrame:
     """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    encoded = subwords.encode_texts(_table(spark, base, "documents").select("doc_id", "text"), model)
-    decoded = subwords.decode_ids(encoded.withColumnRenamed("text", "original"), model)
-    same = F.col("text").eqNullSafe(F.col("original"))
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    found = subwords.encode_texts(docs, model, decoded_col="decoded")
+    return found.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
 
 
 def byte_pair_ids(spark: SparkSession, base: str) -> DataFrame:

@@ -24,7 +24,9 @@ from vetline.llm.columns import with_text_columns
 from vetline.llm.tokens import chunks
 
 SPACE = "▁"
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Rows of which ids are held in memory at once.
+ROWS = 1_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]*")
 
 
@@ -162,12 +164,20 @@ def _pieces(model: bytes) -> Pieces:
     return Pieces.load(model)
 
 
-def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "token_ids", keep: list[str] | None = None) -> DataFrame:
+def encode_texts(
+    docs: DataFrame,
+    model: bytes,
+    text_col: str = "text",
+    ids_col: str = "token_ids",
+    keep: list[str] | None = None,
+    decoded_col: str | None = None,
+) -> DataFrame:
     """``docs`` with the piece ids of each whole text in ``ids_col``.
 
     ``model`` is the content of a SentencePiece model file that leaves texts unnormalised. A null text
     has null ids and an empty one none. ``keep`` names the columns of ``docs`` to return, all by
-    default; a column named like ``ids_col`` is replaced.
+    default; a column named like a new one is replaced. With ``decoded_col``, the ids are decoded again
+    in the same pass, as ``decode_ids`` does it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -178,9 +188,14 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col:
             ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
         out = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-        return [pa.array(out.to_pylist(), out.type, mask=texts.is_null().to_numpy(zero_copy_only=False)) if texts.null_count else out]
-
-    return with_text_columns(docs, text_col, compute, f"`{ids_col}` array<int>", keep)
+        if texts.null_count:
+            out = pa.ListArray.from_arrays(out.offsets, out.values, mask=texts.is_null())
+        if not decoded_col:
+            return [out]
+        return [out, pa.array([pieces.decode(i.as_py()) if i.is_valid else None for i in out], pa.string())]
+
+    fields = f"`{ids_col}` array<int>" + (f", `{decoded_col}` string" if decoded_col else "")
+    return with_text_columns(docs, text_col, compute, fields, keep, rows=ROWS)
 
 
 def decode_ids(rows: DataFrame, model: bytes, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
