@@ -42,7 +42,7 @@ def duplicate_key_rows(df: DataFrame, key: str) -> DataFrame:
     return per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("rows"))
 
 
-def _rule_counter(rule: Rule, i: int) -> Column:
+def rule_counter(rule: Rule, i: int) -> Column:
     c = F.col(rule.column)
     if rule.kind == "null_rate":
         return F.count_if(c.isNull()).alias(f"f{i}")
@@ -52,7 +52,7 @@ def _rule_counter(rule: Rule, i: int) -> Column:
 def suite_counts(df: DataFrame, suite: Suite, *more: Column) -> DataFrame:
     """One row: ``total``, ``f<i>`` for every row and null-rate rule, and ``more`` aggregates (one scan, no shuffle)."""
     require_columns(df, suite.columns, f"suite {suite.table}")
-    counters = [_rule_counter(r, i) for i, r in enumerate(suite.rules) if r.kind != "unique"]
+    counters = [rule_counter(r, i) for i, r in enumerate(suite.rules) if r.kind != "unique"]
     return df.agg(F.count(F.lit(1)).alias("total"), *counters, *more)
 
 
@@ -99,13 +99,16 @@ def rule_verdicts(long: DataFrame, table_name: Column) -> DataFrame:
     return long.select(*_rule_columns(F.col, F.col("total"), table_name))
 
 
+def rule_passes(is_rate: Column, failed: Column, total: Column, threshold: Column) -> Column:
+    """Whether a rule passes: a NULL rate up to its threshold, any other rule without failed rows."""
+    share = failed.cast("double") / F.greatest(total, F.lit(1)).cast("double")
+    return F.when(is_rate, (total == 0) | (share <= threshold)).otherwise(failed == 0)
+
+
 def _rule_columns(of: Callable[[str], Column], total: Column, table_name: Column) -> list[Column]:
     """Order and verdict of one rule, whose description ``of`` gives by name."""
     failed, is_rate = of("failed"), of("kind") == "null_rate"
-    passed = F.when(
-        is_rate,
-        (total == 0) | (failed.cast("double") / F.greatest(total, F.lit(1)).cast("double") <= of("threshold")),
-    ).otherwise(failed == 0)
+    passed = rule_passes(is_rate, failed, total, of("threshold"))
     message = F.when(is_rate, null_rate_message(failed, total, of("threshold"))).otherwise(
         rows_failed_message(failed, total, of("check_name"))
     )
@@ -313,12 +316,15 @@ def freshness_verdict(
     return agg.select(*_freshness_columns(ts_column, as_of, max_days, table_name, order))
 
 
+def age_in_days(as_of: Column, latest: Column) -> Column:
+    """Exact days between two times; both are zone-less, so the session zone's clock changes don't count."""
+    return (as_of - latest).cast("interval second").cast("bigint").cast("decimal(38,6)") / F.lit(86400)
+
+
 def _freshness_columns(ts_column: str, as_of: dt.datetime, max_days: float, table_name: str, order: int) -> list[Column]:
     """The freshness verdict from ``total`` and ``latest``."""
     as_of_lit = parsing.ntz_literal(as_of.replace(microsecond=0))
-    # both times are zone-less: their plain difference ignores the session zone's clock changes
-    secs = (as_of_lit - F.col("latest")).cast("interval second").cast("bigint")
-    age = secs.cast("decimal(38,6)") / F.lit(86400)
+    age = age_in_days(as_of_lit, F.col("latest"))
     passed = F.col("latest").isNotNull() & (age <= F.lit(max_days))
     age_text = F.round(age, 1).cast("string")
     message = F.when(F.col("latest").isNull(), F.lit(f"no valid {ts_column} values found")).otherwise(

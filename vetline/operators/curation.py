@@ -101,7 +101,7 @@ def gate(transactions: DataFrame, customers: DataFrame, products: DataFrame, hot
     shuffle (:func:`vetline.operators.joins.with_key_found`), so the joins stay
     balanced however many rows one customer or product holds.
     """
-    return keep_resolved(transactions, parent_refs(customers, products), hot=hot)
+    return keep_resolved(transactions, parent_refs(customers, products), hot=hot, spread="transaction_id")
 
 
 def curated_customers(raw: DataFrame, suite=None) -> DataFrame:
@@ -138,6 +138,7 @@ def gate_root_causes(raw: dict[str, DataFrame], curated: dict[str, DataFrame]) -
         chosen_copies(raw["transactions"], "transactions"),
         parent_refs(curated["customers"], curated["products"]),
         hot=hot_parents(raw["transactions"]),
+        spread="transaction_id",
     )
     parents = (("customers", "customer_id", "_customer_found"), ("products", "product_id", "_product_found"))
     missing = [F.when(~F.col(f), F.struct(F.lit(t).alias("parent_table"), F.col(k).alias("parent_id"))) for t, k, f in parents]
@@ -208,7 +209,7 @@ def drop_reasons(raw: dict[str, DataFrame], curated: dict[str, DataFrame] | None
         counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(checks.any_violation(suite)).alias("invalid"))
         if table == "transactions":
             refs = parent_refs(curated["customers"], curated["products"])
-            flagged = with_key_found(chosen_copies(df, table), refs, hot=hot_parents(df))
+            flagged = with_key_found(chosen_copies(df, table), refs, hot=hot_parents(df), spread=KEYS[table])
             gate_counts = flagged.agg(
                 F.count(F.lit(1)).alias("chosen"),
                 F.count_if(F.col("_customer_found")).alias("cust_ok"),

@@ -75,6 +75,7 @@ TRANSACTION_DEFECTS = DefectPlan(
     repeat_share=0.005,
     spike=("transaction_ts", "2026-06-20 12:00:00", 3),
     spike_share=0.02,
+    stale=("transaction_ts", 5),
 )
 
 

@@ -129,11 +129,11 @@ def check_drilldown(
     )
     if failing_only:
         latest = latest.where(~F.col("passed"))
-    return latest.orderBy("passed", "severity", "table_name", "column_name", "check_name").select(
+    return latest.orderBy("passed", F.asc_nulls_last("severity"), "table_name", "column_name", "check_name").select(
         "table_name",
         "column_name",
-        "check_name",
         "dimension",
+        "check_name",
         "passed",
         "total_rows",
         "failed_rows",

@@ -57,19 +57,24 @@ def stored_hot_values(df: DataFrame, columns: Sequence[str], max_hot: int = DEFA
 
 
 def with_key_found(
-    df: DataFrame, refs: Sequence[KeyRef], max_hot: int = DEFAULT_MAX_HOT_KEYS, hot: DataFrame | None = None
+    df: DataFrame,
+    refs: Sequence[KeyRef],
+    max_hot: int = DEFAULT_MAX_HOT_KEYS,
+    hot: DataFrame | None = None,
+    spread: str | None = None,
 ) -> DataFrame:
     """``df`` plus a boolean column per reference: its value exists in the parent.
 
     ``hot`` are the stored hot values of the references, in their order; without it they are
-    counted on ``df``.
+    counted on ``df``. ``spread`` names a column of many values by which rows of hot keys are dealt
+    out; without it all columns are, which earlier shuffles must then carry.
     """
     if hot is None:
         hot = stored_hot_values(df, [r[0] for r in refs], max_hot)
     # many salts for each partition, so that their hashes fill all partitions evenly
     salts = 64 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     # deterministic spread of hot rows (same value after any task retry)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(salts, 1))).cast("string")
+    salt = F.pmod(F.xxhash64(*([spread] if spread else df.columns)), F.lit(max(salts, 1))).cast("string")
     out = df
     for i, (column, parent, parent_column, flag) in enumerate(refs):
         pk = parent.select(F.col(parent_column).cast("string").alias("_pv")).where(F.col("_pv").isNotNull())
@@ -94,10 +99,14 @@ def with_key_found(
 
 
 def keep_resolved(
-    df: DataFrame, refs: Sequence[KeyRef], max_hot: int = DEFAULT_MAX_HOT_KEYS, hot: DataFrame | None = None
+    df: DataFrame,
+    refs: Sequence[KeyRef],
+    max_hot: int = DEFAULT_MAX_HOT_KEYS,
+    hot: DataFrame | None = None,
+    spread: str | None = None,
 ) -> DataFrame:
     """Rows whose every referenced value exists in its parent (a skew-safe multi-key semi join)."""
-    flagged = with_key_found(df, refs, max_hot, hot)
+    flagged = with_key_found(df, refs, max_hot, hot, spread)
     cond = F.lit(True)
     for r in refs:
         cond = cond & F.col(r[3])

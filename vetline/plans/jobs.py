@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from vetline.functions import parsing
 from vetline.operators import anomalies as A
-from vetline.operators import checks, curation, defects, history, profiling, rules, suites
+from vetline.operators import backfill, checks, curation, defects, discovery, drill, history, key_repair, profiling, rules, suites, versions
 from vetline.plans import runs
-from vetline.session import fresh_store_root
+from vetline.plans.merge import MergedCuration
+from vetline.session import fresh_store_root, shared_dir
 from vetline.sources import tables
 from vetline.sources.store import QualityStore
 
@@ -81,11 +82,35 @@ def orphan_values(spark: SparkSession, base: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+def orphan_key_repair(spark: SparkSession, base: str) -> DataFrame:
+    """For each orphan key of raw transactions, the parent key that it most likely misspells."""
+    shared_dir(spark)
+    raw, out = _raw(spark, base), None
+    for fk in suites.FOREIGN_KEYS:
+        orphans = checks.orphan_values(raw[fk.child], fk.column, raw[fk.parent], fk.parent_column)
+        found = key_repair.likely_parents(orphans, raw[fk.parent].select(F.col(fk.parent_column).alias("parent")))
+        found = found.select(F.lit(fk.column).alias("column_name"), "*")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def discover_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Text columns whose values nearly all occur in another column of the raw and history tables."""
+    names = (*tables.RAW_TABLES.values(), *tables.HISTORY_TABLES)
+    return discovery.included_columns({n: tables.read_table(spark, base, n) for n in names})
+
+
 def freshness_verdict(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
     raw = tables.read_raw(spark, base, "transactions")
     return checks.drop_order(checks.freshness_verdict(raw, "transaction_ts", as_of))
 
 
+def backfill_validation_history(spark: SparkSession, base: str) -> DataFrame:
+    """All 34 checks as they would have come out after every past load of transactions."""
+    raw = _raw(spark, base)
+    return backfill.validation_history(raw, suites.SUITES, suites.FOREIGN_KEYS, "transactions", "transaction_ts", suites.MAX_STALENESS_DAYS)
+
+
 # Example user rule: an e-mail holds exactly one '@' with text on both sides and no white space.
 EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+\z"
 
@@ -95,9 +120,11 @@ def email_shape_rule() -> rules.Rule:
 
 
 def custom_check(spark: SparkSession, base: str) -> DataFrame:
-    raw = tables.read_raw(spark, base, "customers")
+    """Curate customers with one more rule, and return its verdict on the raw rows."""
+    raw = tables.read_raw(spark, base, "customers", ordered=True)
+    _write_one(spark, "customers", curation.curated_customers(raw, customers_with_email_rule()))
     only = rules.Suite("customers", "customer_id", (email_shape_rule(),))
-    return checks.drop_order(checks.evaluate_suite(raw, only))
+    return checks.drop_order(checks.evaluate_suite(tables.business(raw), only))
 
 
 def trimmed_name_rule() -> rules.Rule:
@@ -218,6 +245,19 @@ def inject_defects(spark: SparkSession, base: str) -> DataFrame:
     return defects.inject_transaction_defects(tables.business(raw))
 
 
+def defect_drill(spark: SparkSession, base: str) -> DataFrame:
+    """What the checks find in transactions that pass curation, before and after each kind of damage."""
+    raw = _raw(spark, base, ordered=True)
+    kept = {t: curation.chosen_copies(raw[t], t) for t in ("customers", "products")}
+    clean = curation.gate(
+        curation.chosen_copies(raw["transactions"], "transactions"), kept["customers"], kept["products"], curation.hot_parents(raw["transactions"])
+    )
+    store = QualityStore(spark, fresh_store_root(spark, "drill"))
+    store.write_raw("customers", kept["customers"])
+    store.write_raw("transactions", clean)
+    return drill.defect_drill(tables.business(store.raw("transactions")), suites.TRANSACTIONS, store.raw("customers"))
+
+
 # -------------------------------------------------------------------- volume
 
 
@@ -297,6 +337,33 @@ def refresh_with_custom_rules(spark: SparkSession, base: str) -> DataFrame:
     return logged.join(counts, "table_name")
 
 
+#: Where merged batches of raw loads begin by default, after a first one with all before.
+CUTS = (dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 2), dt.datetime(2026, 7, 3), dt.datetime(2026, 8, 1))
+
+
+def merge_new_loads(spark: SparkSession, base: str, cuts: tuple[dt.datetime, ...] = CUTS) -> DataFrame:
+    """Merge raw loads into the curated tables in batches split at ``cuts``; what each batch added."""
+    raw = _raw(spark, base, ordered=True)
+    merged, out = MergedCuration(spark, fresh_store_root(spark, "merged")), []
+    for i, (start, end) in enumerate(zip((None, *cuts), (*cuts, None), strict=True)):
+        from_start = F.lit(True) if start is None else F.col(tables.LOADED_AT) >= F.lit(start)
+        to_end = F.lit(True) if end is None else F.col(tables.LOADED_AT) < F.lit(end)
+        loads = {t: df.where(from_start & to_end) for t, df in raw.items()}
+        added, rows = merged.merge(loads), merged.tables.rows()
+        out += [(i + 1, t, loads[t].count(), *added[t], rows[t]) for t in runs.TABLE_ORDER]
+    return spark.createDataFrame(
+        out, "batch int, table_name string, raw_rows bigint, inserted_rows bigint, waiting_rows bigint, curated_rows bigint"
+    )
+
+
+def point_in_time_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Curated transactions with the customer and product details in force when they happened."""
+    raw = _raw(spark, base, ordered=True)
+    store = QualityStore(spark, fresh_store_root(spark, "curated"))
+    runs.build_curated(store, raw)
+    return versions.point_in_time(store.curated("transactions"), raw["customers"], raw["products"])
+
+
 def gate_root_causes(spark: SparkSession, base: str) -> DataFrame:
     raw = _raw(spark, base, ordered=True)
     return curation.gate_root_causes(raw, _written_parents(spark, raw))

@@ -389,7 +389,7 @@ LATEST_CHECK_RESULTS = (
     f"SELECT l.dataset, c.* FROM check_results c JOIN ({_LATEST}) l USING (run_id)"
 )
 CHECK_DRILLDOWN = (
-    "SELECT table_name, column_name, check_name, dimension, passed, total_rows, failed_rows, failure_rate, "
+    "SELECT table_name, column_name, dimension, check_name, passed, total_rows, failed_rows, failure_rate, "
     f"threshold, severity, message FROM ({LATEST_CHECK_RESULTS}) WHERE dataset = 'raw' AND NOT passed "
     "AND dimension IN ('completeness', 'uniqueness', 'validity', 'consistency', 'timeliness')"
 )
