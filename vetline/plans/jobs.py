@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from vetline.functions import parsing
 from vetline.operators import anomalies as A
-from vetline.operators import backfill, checks, curation, defects, discovery, drill, history, key_repair, profiling, rules, suites, versions
+from vetline.operators import backfill, checks, curation, defects, discovery, drill, history, hotspots, key_repair, loads, profiling, rules, suites, versions
+from vetline.operators.joins import with_key_found
 from vetline.plans import runs
 from vetline.plans.merge import MergedCuration
 from vetline.session import fresh_store_root, shared_dir
@@ -225,6 +226,35 @@ def load_lag_by_batch(spark: SparkSession, base: str) -> DataFrame:
     return profiling.load_lag_by_batch(tables.read_raw(spark, base, "transactions"))
 
 
+def key_overlap_by_load(spark: SparkSession, base: str) -> DataFrame:
+    """New, returning and missing keys of each load of the three raw tables."""
+    raw = _raw(spark, base)
+    out = [loads.key_overlap(raw[t], suites.SUITES[t].key).select(F.lit(t).alias("table_name"), "*") for t in runs.TABLE_ORDER]
+    return out[0].unionByName(out[1]).unionByName(out[2])
+
+
+def amount_drift_by_load(spark: SparkSession, base: str) -> DataFrame:
+    """How far the amounts of each transaction load stray from all earlier loads, from stored summaries."""
+    summaries = loads.amount_summaries(tables.read_raw(spark, base, "transactions"), ("quantity", "unit_price", "total_amount"))
+    path = fresh_store_root(spark, "amount-summaries")
+    summaries.write.parquet(path)
+    return loads.amount_drift(spark.read.schema(summaries.schema).parquet(path))
+
+
+def failure_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """Where the failures of each transaction check concentrate, by account, product, status and load day."""
+    raw = _raw(spark, base)
+    tx, suite = raw["transactions"], suites.TRANSACTIONS
+    repeated = tx.where(F.col(suite.key).isNotNull()).groupBy(suite.key).count().where("count > 1")
+    refs = [(fk.column, raw[fk.parent], fk.parent_column, f"_found_{fk.column}") for fk in suites.FOREIGN_KEYS]
+    rows = with_key_found(tx, [*refs, (suite.key, repeated, suite.key, "_repeated")])
+    rows = rows.withColumn("load_date", F.date_format(tables.LOADED_AT, "yyyy-MM-dd"))
+    flags = {"unique": lambda r: F.col("_repeated"), "null_rate": lambda r: F.col(r.column).isNull(), "row": lambda r: r.flag(F.col(r.column))}
+    judged = [(r.column, r.check_name, flags[r.kind](r)) for r in suite.rules]
+    judged += [(c, "referential_integrity", F.col(c).isNotNull() & ~F.col(found)) for c, _, _, found in refs]
+    return hotspots.failure_hotspots(rows, judged, ("customer_id", "product_id", "quantity", "payment_method", "status", "load_date"))
+
+
 def quality_by_load_batch(spark: SparkSession, base: str) -> DataFrame:
     raw = _raw(spark, base)
     return profiling.quality_by_load_batch(raw["transactions"], raw["customers"], raw["products"])
@@ -348,9 +378,9 @@ def merge_new_loads(spark: SparkSession, base: str, cuts: tuple[dt.datetime, ...
     for i, (start, end) in enumerate(zip((None, *cuts), (*cuts, None), strict=True)):
         from_start = F.lit(True) if start is None else F.col(tables.LOADED_AT) >= F.lit(start)
         to_end = F.lit(True) if end is None else F.col(tables.LOADED_AT) < F.lit(end)
-        loads = {t: df.where(from_start & to_end) for t, df in raw.items()}
-        added, rows = merged.merge(loads), merged.tables.rows()
-        out += [(i + 1, t, loads[t].count(), *added[t], rows[t]) for t in runs.TABLE_ORDER]
+        batch = {t: df.where(from_start & to_end) for t, df in raw.items()}
+        added, rows = merged.merge(batch), merged.tables.rows()
+        out += [(i + 1, t, batch[t].count(), *added[t], rows[t]) for t in runs.TABLE_ORDER]
     return spark.createDataFrame(
         out, "batch int, table_name string, raw_rows bigint, inserted_rows bigint, waiting_rows bigint, curated_rows bigint"
     )
