@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from vetline.llm.pseudonyms import DIGITS, date_pseudonym, permuted, pseudonymise
+from vetline.llm.pseudonyms import DIGITS, date_pseudonym, permuted, pseudonymise, session_key
 from vetline.llm.subwords import Pieces, decode_ids, encode_texts
 from vetline.llm.url_filter import judge_urls, learn_urls, seed_labels
 
@@ -67,6 +67,24 @@ def test_only_cards_with_a_valid_check_digit_are_replaced(spark):
     assert mixed[-1].startswith(f"{new_card} ") and not mixed[-1].endswith("10.20.30.40")
 
 
+def test_long_addresses_keep_all_characters_and_counts_stay(spark):
+    long = ["x" * 60 + f"@{c}" + ".".join(["y" * 60] * 3) + ".org" for c in "ab"]
+    texts = [*long, "population 7900000000", "bytes 2000000000"]
+    found = [r.text for r in pseudonymise(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), "k").collect()]
+    assert len(set(found)) == 4 and found[2:] == texts[2:]
+    for old, new in zip(long, found, strict=False):
+        assert len(old) > 240 and re.sub("[a-z0-9]", "z", new) == re.sub("[a-z0-9]", "z", old) and "yyyy" not in new
+
+
+def test_an_unset_key_is_random(spark):
+    assert session_key(spark) != session_key(spark)
+    spark.conf.set("vetline.pseudonym.key", "own")
+    try:
+        assert session_key(spark) == "own"
+    finally:
+        spark.conf.unset("vetline.pseudonym.key")
+
+
 @pytest.mark.parametrize(
     ("value", "shape"),
     [

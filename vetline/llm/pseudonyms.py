@@ -8,9 +8,10 @@ different ones, and without the key no pseudonym leads back. Only Spark SQL func
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
@@ -28,7 +29,8 @@ DATE = rf"(?:{_ISO}|(?<![\d./-])(?:{_OTHER_DATES})(?!\d|[./-]\d))"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 _SPACED = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)"
 _ABROAD = r"(?<![\d+])\+[1-9](?:[ ./-]?\(?\d\)?){7,14}(?!\d)"
-_UNSPACED = r"(?<![\w.+-])1?[2-9]\d{9}(?!\w|\.\d)"
+#: Without separators, a round number is taken for a count.
+_UNSPACED = r"(?<![\w.+-])1?[2-9]\d\d(?!000)\d{3}(?!0000)\d{4}(?!\w|\.\d)"
 PHONE = f"(?:{_SPACED}|{_ABROAD}|{_UNSPACED})"
 #: All digits of a row of numbers, which can hold cards and phone numbers side by side.
 RUN = rf"(?<!\d)\d(?:\d|[ -](?!{ADDRESS}|{DATE})\d){{12,}}+"
@@ -64,7 +66,10 @@ def permuted(text: Column, alphabet: Column, key: str) -> Column:
     start = F.struct(F.substring(text, F.lit(1), half).alias("a"), F.substring(text, half + 1, F.length(text)).alias("b"))
 
     def turn(s: Column, r: Column) -> Column:
-        steps = F.sha2(F.concat_ws("\n", F.lit(key), alphabet, r.cast("string"), F.length(text).cast("string"), s["a"]), 512)
+        named = F.concat_ws("\n", F.lit(key), alphabet, r.cast("string"), F.length(text).cast("string"), s["a"])
+        # one hash moves 64 characters
+        more = F.transform(F.sequence(F.lit(1), F.floor((F.length(s["b"]) - 1) / 64).cast("int")), lambda n: F.sha2(F.concat_ws("\n", named, n.cast("string")), 512))
+        steps = F.concat(F.sha2(named, 512), F.when(F.length(s["b"]) > 64, F.array_join(more, "")).otherwise(""))
 
         def moved(hashed: Column) -> Column:
             by = lambda i: F.conv(F.substring(hashed, 2 * i + 1, F.lit(2)), 16, 10).cast("int")
@@ -185,6 +190,14 @@ def pseudonymised(text: Column, key: str) -> Column:
     return F.when(text.rlike(HINT) & text.rlike(ANY), _woven(F.split(text, ANY, -1), F.transform(values, lambda v: _within(v, key)))).otherwise(text)
 
 
+def session_key(spark: SparkSession) -> str:
+    """The setting ``vetline.pseudonym.key``; if it is unset, a random key that nobody keeps.
+
+    Values then stay linked within what one call returns, but not with earlier or later results.
+    """
+    return spark.conf.get("vetline.pseudonym.key", None) or secrets.token_hex(32)
+
+
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace the personal values in ``text_col``; all rows and other columns stay as they are.
 

@@ -54,8 +54,7 @@ def embedding_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents with personal values replaced. The key is the setting ``vetline.pseudonym.key``."""
-    key = spark.conf.get("vetline.pseudonym.key", "unset: pseudonyms can be traced back")
-    return pseudonyms.pseudonymise(_table(spark, base, "documents"), key)
+    return pseudonyms.pseudonymise(_table(spark, base, "documents"), pseudonyms.session_key(spark))
 
 
 def packed_batches(spark: SparkSession, base: str) -> DataFrame:
