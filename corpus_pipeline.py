@@ -47,9 +47,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def private_values(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Replace personal values by pseudonyms; the key is the setting ``vetline.pseudonym.key``."""
-    key = spark.conf.get("vetline.pseudonym.key", "unset: pseudonyms can be traced back")
-    return pseudonyms.pseudonymise(docs, key)
+    """Replace personal values by pseudonyms; the key is the setting ``vetline.pseudonym.key``. Null texts stay null."""
+    return pseudonyms.pseudonymise(docs, pseudonyms.session_key(spark))
 
 
 def batches(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
