@@ -24,7 +24,7 @@ from vetline.llm.columns import with_text_columns
 from vetline.llm.tokens import chunks
 
 SPACE = "▁"
-REMEMBERED = 200_000
+REMEMBERED = 800_000
 #: Rows of which ids are held in memory at once.
 ROWS = 1_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]*")
@@ -42,8 +42,8 @@ class Pieces:
     prefix: bool
     automaton: ahocorasick.Automaton
     least: float
-    bytes_of: dict[int, int]
-    known: dict[str, list[int]] = field(default_factory=dict)
+    decoded: list[bytes]
+    known: dict[str, bytes] = field(default_factory=dict)
     stable: dict[tuple[int, int], bool] = field(default_factory=dict)
 
     @classmethod
@@ -61,11 +61,16 @@ class Pieces:
         texts = [p.piece for p in spec.pieces]
         number = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == kind.BYTE}
         byte_ids = [number[f"<0x{b:02X}>"] for b in range(256)] if len(number) == 256 else []
+        unknown = next(i for i, p in enumerate(spec.pieces) if p.type == kind.UNKNOWN)
+        decoded = [t.replace(SPACE, " ").encode() for t in texts]
+        decoded[unknown] = " ⁇ ".encode()
+        for b, i in enumerate(byte_ids):
+            decoded[i] = bytes([b])
         return cls(
             texts, [p.score for p in spec.pieces], byte_ids,
-            next(i for i, p in enumerate(spec.pieces) if p.type == kind.UNKNOWN),
+            unknown,
             spec.trainer_spec.model_type == spec.trainer_spec.BPE, spec.normalizer_spec.add_dummy_prefix, automaton, least,
-            {i: b for b, i in enumerate(byte_ids)},
+            decoded,
         )
 
     def _merged(self, text: str) -> list[str]:
@@ -128,34 +133,28 @@ class Pieces:
             at = start
         return out[::-1]
 
-    def encode(self, text: str) -> list[int]:
+    def _learned(self, word: str) -> bytes:
+        """The packed ids of a word, which is remembered unless it is long."""
+        ids = np.array(self.segment(word), np.int32).tobytes()
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+            self.stable.clear()
+        if len(word) < 64:
+            self.known[word] = ids
+        return ids
+
+    def packed(self, text: str) -> bytes:
+        """The ids of a text as 32-bit numbers."""
         if not text:
-            return []
-        text = text.replace(" ", SPACE)
-        out: list[int] = []
-        for word in _WORD.findall(SPACE + text if self.prefix else text):
-            ids = self.known.get(word)
-            if ids is None:
-                ids = self.segment(word)
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                    self.stable.clear()
-                if len(word) < 64:
-                    self.known[word] = ids
-            out += ids
-        return out
+            return b""
+        text, known = text.replace(" ", SPACE), self.known
+        return b"".join([known.get(w) or self._learned(w) for w in _WORD.findall(SPACE + text if self.prefix else text) if w])
+
+    def encode(self, text: str) -> list[int]:
+        return np.frombuffer(self.packed(text), np.int32).tolist()
 
     def decode(self, ids: list[int]) -> str:
-        raw = bytearray()
-        single = self.bytes_of
-        for i in ids:
-            if i in single:
-                raw.append(single[i])
-            elif i == self.unknown:
-                raw += " ⁇ ".encode()
-            else:
-                raw += self.text[i].replace(SPACE, " ").encode()
-        text = raw.decode("utf-8", "replace")
+        text = b"".join(map(self.decoded.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
@@ -184,7 +183,7 @@ def encode_texts(
     def compute(texts: pa.Array) -> list[pa.Array]:
         pieces, parts = _pieces(shared.value), []
         for chunk in chunks(texts):
-            ids = [np.array(pieces.encode(t or ""), np.int32) for t in texts.slice(chunk.first, chunk.rows).to_pylist()]
+            ids = [np.frombuffer(pieces.packed(t or ""), np.int32) for t in texts.slice(chunk.first, chunk.rows).to_pylist()]
             ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
         out = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
