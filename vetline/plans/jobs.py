@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vetline.functions import parsing
 from vetline.operators import anomalies as A
-from vetline.operators import backfill, checks, curation, defects, discovery, drill, history, hotspots, key_repair, loads, profiling, rules, suites, versions
+from vetline.operators import backfill, checks, curation, defects, discovery, drill, history, hotspots, key_repair, loads, profiling, repair, rules, suites, versions
 from vetline.operators.joins import with_key_found
 from vetline.plans import runs
 from vetline.plans.merge import MergedCuration
@@ -101,6 +101,22 @@ def discover_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
     return discovery.included_columns({n: tables.read_table(spark, base, n) for n in names})
 
 
+def discover_column_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Columns of the raw tables whose value others fix, with the rows that break the rule."""
+    shared_dir(spark)
+    out = []
+    for t, columns in suites.RAW_COLUMNS.items():
+        found = discovery.determined_columns(tables.read_raw(spark, base, t).select(*columns))
+        out += [(t, *rule) for rule in found]
+    return spark.createDataFrame(out, "table_name string, determinant array<string>, dependent string, shared_rows bigint, exceptions bigint")
+
+
+def suggest_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Rules that the raw columns nearly keep, as if no suite existed, with the rows that would fail."""
+    shared_dir(spark)
+    return discovery.suggested_rules({t: df.select(*suites.RAW_COLUMNS[t]) for t, df in _raw(spark, base).items()})
+
+
 def freshness_verdict(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
     raw = tables.read_raw(spark, base, "transactions")
     return checks.drop_order(checks.freshness_verdict(raw, "transaction_ts", as_of))
@@ -351,6 +367,21 @@ def build_curated(spark: SparkSession, base: str) -> DataFrame:
     return runs.build_curated(store, _raw(spark, base, ordered=True))
 
 
+def repair_and_curate(spark: SparkSession, base: str) -> DataFrame:
+    """Curate the raw rows with their format slips repaired; per table the rows repaired and curated with and without."""
+    raw = _raw(spark, base, ordered=True)
+    mended = {t: repair.repaired(df, suites.RAW_COLUMNS[t]) for t, df in raw.items()}
+    after = runs.build_curated(QualityStore(spark, fresh_store_root(spark, "repaired")), mended)
+    changed = None
+    for t, df in raw.items():
+        part = repair.repaired_rows(df, suites.RAW_COLUMNS[t]).select(F.lit(t).alias("table_name"), "repaired_rows")
+        changed = part if changed is None else changed.unionByName(part)
+    before = curated_row_counts(spark, base).withColumnRenamed("row_count", "curated_before")
+    return after.join(changed, "table_name").join(before, "table_name").select(
+        "table_name", "raw_rows", "repaired_rows", "curated_before", F.col("curated_rows").alias("curated_after")
+    )
+
+
 def refresh_with_custom_rules(spark: SparkSession, base: str) -> DataFrame:
     """Refresh with two more rules; per table its verdicts, rows failing an added rule, and rows curated."""
     added = {"customers": trimmed_name_rule(), "transactions": matching_total_rule()}
