@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests import brute
 from vetline.operators import key_repair
@@ -48,6 +49,14 @@ def test_likely_parents_equal_comparing_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_variants_of_keys_are_never_broadcast(spark):
+    orphans = spark.createDataFrame([("C0000001", 1)], "value string, rows int").withColumn("key", F.col("value"))
+    parents = spark.range(2000).select(F.format_string("C%07d", "id").alias("parent")).withColumn("key", F.col("parent"))
+    near = key_repair._near(orphans, parents, 2)
+    assert near.where("parent = 'C0000011'").count() == 1
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_versions_in_force(spark, sf001):
     want, rows, versions = brute.curated(sf001)["transactions"], {}, {}
     for name, key, valid in (("customers", "customer_id", brute.customer_valid), ("products", "product_id", brute.product_valid)):

@@ -50,8 +50,10 @@ def _near(orphans: DataFrame, parents: DataFrame, errors: int) -> DataFrame:
         F.when(size + errors > SHORT, F.array_compact(F.array(*around))).otherwise(nothing),
     )
     left = orphans.select("value", F.col("key").alias("a"), F.explode(F.array_distinct(asked)).alias("sign"))
-    right = parents.select("parent", F.col("key").alias("b"), F.explode(own).alias("sign"))
-    pairs = left.join(right, "sign").where(F.levenshtein("a", "b", errors) >= 0)
+    right = parents.select("parent", F.explode(own).alias("sign"))
+    left, right = (side.withColumn("sign", F.xxhash64("sign")) for side in (left, right))
+    # a key has dozens of signs, which Spark's size estimates leave out: a table of keys that seems small enough to broadcast isn't
+    pairs = left.join(right.hint("merge"), "sign").where(F.levenshtein(F.col("a"), _plain(F.col("parent")), errors) >= 0)
     return pairs.select("value", "parent").distinct()
 
 
