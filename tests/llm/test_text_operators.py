@@ -119,6 +119,15 @@ def test_ranking_separates_held_out_labels(spark):
     assert ranked(labelled(spark, 5), None).where("predicted = 1").count() == 5
 
 
+def test_ranking_learns_from_every_labelled_document(spark):
+    """A made-up measure differs in one good document of 200,000 only."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_marks", "n_dup_lines", "n_lines", "n_repeat_words")
+    rows = spark.range(200_000).select("id", (F.col("id") % 2 == 0).alias("good"), *(F.lit(100).alias(c) for c in counts if c != "n_symbols"))
+    for odd in (4, 77_778, 199_998):
+        model = learn_ranking(rows.withColumn("n_symbols", F.when(F.col("id") == odd, 50).otherwise(0)))
+        assert model.scale[2] > 1e-4 and model.weight[2] > 1e-4
+
+
 def test_pair_fit_is_a_minimum():
     rng = np.random.default_rng(0)
     better, worse = rng.normal(0.5, 1, (400, 3)), rng.normal(0, 1, (400, 3))

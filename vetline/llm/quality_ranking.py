@@ -8,13 +8,15 @@ threshold is a quantile of the strengths.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vetline.llm.sampling import class_sample
+from vetline.llm.scratch import written
 
 THRESHOLD = 0.3
 
@@ -45,51 +47,76 @@ def _measures() -> list[Column]:
     ]
 
 
-def fit_pairs(better: np.ndarray, worse: np.ndarray, penalty: float = 1e-3, rounds: int = 50) -> np.ndarray:
-    """Weights that minimise the mean logistic loss of ``weight @ (better - worse)``, by Newton steps."""
-    gap = better - worse
-    weight = np.zeros(gap.shape[1])
+def _sums(gap: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Number of pairs, then the sums over them of the loss, its slope and its curvature, in one row."""
+    p = 1 / (1 + np.exp(np.clip(gap @ weight, -500, 500)))
+    curve = (gap * (p * (1 - p))[:, None]).T @ gap
+    return np.concatenate([[len(gap), np.logaddexp(0, -(gap @ weight)).sum()], -gap.T @ p, curve.ravel()])
+
 
-    def loss(w: np.ndarray) -> float:
-        return float(np.logaddexp(0, -(gap @ w)).mean() + penalty * w @ w / 2)
+def _minimise(sums: Callable[[np.ndarray], np.ndarray], size: int, penalty: float, rounds: int) -> np.ndarray:
+    def at(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        n, loss, *rest = sums(w)
+        slope, curve = np.array(rest[:size]) / n, np.array(rest[size:]).reshape(size, size) / n
+        return loss / n + penalty * w @ w / 2, slope + penalty * w, curve + penalty * np.eye(size)
 
+    weight = np.zeros(size)
+    loss, slope, curve = at(weight)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(np.clip(gap @ weight, -500, 500)))
-        slope = -gap.T @ p / len(gap) + penalty * weight
-        curve = (gap * (p * (1 - p))[:, None]).T @ gap / len(gap) + penalty * np.eye(len(weight))
-        step, rate, now = np.linalg.solve(curve, slope), 1.0, loss(weight)
-        while loss(weight - rate * step) > now and rate > 1e-4:
-            rate /= 2
-        weight = weight - rate * step
-        if np.abs(step).max() < 1e-6:
+        step, rate = np.linalg.solve(curve, slope), 1.0
+        if slope @ step < 1e-10:  # twice what the loss can still fall by; sums differ by more in their last digits
             break
+        while (new := at(weight - rate * step))[0] > loss and rate > 1e-4:
+            rate /= 2
+        weight, (loss, slope, curve) = weight - rate * step, new
     return weight
 
 
-def learn_ranking(counted: DataFrame, per_label: int = 5000, pairs: int = 50_000, seed: int = 1) -> RankingModel | None:
+def fit_pairs(better: np.ndarray, worse: np.ndarray, penalty: float = 1e-3, rounds: int = 50) -> np.ndarray:
+    """Weights that minimise the mean logistic loss of ``weight @ (better - worse)``, by Newton steps."""
+    return _minimise(lambda w: _sums(better - worse, w), better.shape[1], penalty, rounds)
+
+
+def _preferences(good: np.ndarray, bad: np.ndarray, each: int = 8) -> np.ndarray:
+    """Differences between good and bad documents, every document being in ``each`` pairs or more."""
+    n = np.arange(max(len(good), len(bad)))
+    return np.concatenate([good[n % len(good)] - bad[(n + i) % len(bad)] for i in range(each)])
+
+
+def learn_ranking(counted: DataFrame, penalty: float = 1e-3, rounds: int = 50) -> RankingModel | None:
     """Learn from labelled documents with ``id``, ``good`` (boolean) and their text counts.
 
-    At most about ``per_label`` documents of each label are read and ``pairs`` random preferences
-    between a good and a bad one are drawn. The threshold is the quantile of the strengths at the
-    share of bad labels. With only one label there is nothing to prefer and no model.
+    All of them are learned from: each is compared with documents of the other label that are stored
+    near it, or with their mean where there are none. The threshold is the quantile of all strengths at
+    the share of bad labels. With only one label there is nothing to prefer and no model.
     """
-    sample, counts = class_sample(counted, "id", "good", per_label)
-    if len(counts) < 2:
-        return None
-    rows = sample.select("good", F.array(*_measures()).alias("x")).collect()
-    x, good = np.array([r.x for r in rows], float), np.array([r.good for r in rows], bool)
-    if good.all() or not good.any():
+    size = len(_measures())
+    rows = written(counted.where(F.col("good").isNotNull()).select("good", F.array(*_measures()).alias("x")), "measures")
+    each = [F.get("x", F.lit(i)) for i in range(size)]
+    of_label = {r.good: r for r in rows.groupBy("good").agg(F.count("*").alias("n"), F.array(*map(F.avg, each)).alias("mean")).collect()}
+    if len(of_label) < 2:
         return None
-    centre, scale = x.mean(0), x.std(0) + 1e-9
-    z, rng = (x - centre) / scale, np.random.default_rng(seed)
-    weight = fit_pairs(z[good][rng.integers(0, good.sum(), pairs)], z[~good][rng.integers(0, (~good).sum(), pairs)])
-    strength = z @ weight
-    share = np.where(good, counts[True] / good.sum(), counts[False] / (~good).sum())
-    order = np.argsort(strength)
-    reach = np.cumsum(share[order]) / share.sum()
-    at = int(np.searchsorted(reach, counts[False] / (counts[True] + counts[False])))
-    pair = strength[order][min(at, len(order) - 1)], strength[order][min(at + 1, len(order) - 1)]
-    return RankingModel(centre, scale, weight, float(sum(pair) / 2))
+    every = rows.agg(F.array(*map(F.avg, each)).alias("mean"), F.array(*map(F.stddev_pop, each)).alias("spread")).first()
+    centre, scale = np.array(every["mean"]), np.array(every.spread) + 1e-9
+    means = {label: (np.array([r["mean"]]) - centre) / scale for label, r in of_label.items()}
+
+    def sums(weight: np.ndarray) -> np.ndarray:
+        def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    z = (batch["x"].flatten().to_numpy().reshape(-1, size) - centre) / scale
+                    good = batch["good"].to_numpy(zero_copy_only=False).astype(bool)
+                    sides = (z[good == label] if (good == label).any() else means[label] for label in (True, False))
+                    yield pa.record_batch({"sums": [_sums(_preferences(*sides), weight)]})
+
+        found = rows.mapInArrow(of_batches, "sums array<double>")
+        return np.array(found.agg(F.array(*(F.sum(F.get("sums", F.lit(i))) for i in range(2 + size + size * size)))).first()[0])
+
+    weight = _minimise(sums, size, penalty, rounds)
+    strength = sum((x - float(c)) * float(w / s) for x, c, w, s in zip(each, centre, weight, scale, strict=True))
+    bad, n = of_label[False].n, of_label[False].n + of_label[True].n
+    beside = rows.agg(F.percentile_approx(strength, [(bad - 0.5) / n, (bad + 0.5) / n], 1_000_000)).first()[0]
+    return RankingModel(centre, scale, weight, sum(beside) / 2)
 
 
 def ranked(counted: DataFrame, model: RankingModel | None) -> DataFrame:
