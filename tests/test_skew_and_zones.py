@@ -93,3 +93,13 @@ def test_own_rules_keep_rows_out_of_a_refresh(spark, sf001, tmp_path):
     assert store.run_rows("check_results", "raw").where(F.col("check_name") == rule.check_name).count() == 1
     assert store.raw("customers").where(rule.flag(F.col("email"))).count() > 0
     assert store.curated("customers").where(rule.flag(F.col("email"))).count() == 0
+
+
+def test_copies_are_counted_on_narrow_rows(spark):
+    # loads differ for the first two rows only; NULLs and lengths must not make different rows alike
+    rows = [("a", None, 1), ("a", None, 2), (None, "a", 1), (None, "a", 1), ("a", "1:b", 1), ("a1:", "b", 1), ("a", "", None)]
+    df = spark.createDataFrame(rows, "x string, y string, _loaded_at int")
+    copies = profiling.whole_row_duplicates(df, "t", ("x", "y"))
+    assert "Expand" not in _plan(copies)
+    assert [tuple(r) for r in copies.collect()] == [("t", 7, 5, 2, 1)]
+    assert [tuple(r) for r in profiling.whole_row_duplicates(df.limit(0), "t", ("x", "y")).collect()] == [("t", 0, 0, 0, 0)]

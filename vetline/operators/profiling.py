@@ -139,13 +139,20 @@ def repeated_keys(df: DataFrame, table: str, key: str, content_columns) -> DataF
 
 
 def whole_row_duplicates(df: DataFrame, table: str, content_columns) -> DataFrame:
-    """rows, distinct content (ignoring _loaded_at), redelivered rows and exact copies."""
-    content = F.struct(*[F.col(c) for c in content_columns])
-    full = F.struct(*[F.col(c) for c in content_columns], F.col(LOADED_AT))
-    agg = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(content).alias("distinct_content"),
-        F.count_distinct(full).alias("distinct_full"),
+    """rows, distinct content (ignoring _loaded_at), redelivered rows and exact copies.
+
+    Rows are grouped by the SHA-256 of their content, which is much shorter than the content itself.
+    """
+    # each text follows its length, so that no two contents give the same bytes
+    texts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in content_columns]
+    per_content = df.groupBy(F.unhex(F.sha2(F.concat(*texts), 256)).alias("content")).agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.count_distinct(LOADED_AT) + F.max(F.col(LOADED_AT).isNull().cast("int"))).alias("loads"),
+    )
+    agg = per_content.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.count(F.lit(1)).alias("distinct_content"),
+        F.coalesce(F.sum("loads"), F.lit(0)).alias("distinct_full"),
     )
     return agg.select(
         F.lit(table).alias("table_name"),
