@@ -103,3 +103,11 @@ def test_copies_are_counted_on_narrow_rows(spark):
     assert "Expand" not in _plan(copies)
     assert [tuple(r) for r in copies.collect()] == [("t", 7, 5, 2, 1)]
     assert [tuple(r) for r in profiling.whole_row_duplicates(df.limit(0), "t", ("x", "y")).collect()] == [("t", 0, 0, 0, 0)]
+
+
+def test_columns_are_profiled_on_narrow_rows(spark):
+    df = spark.createDataFrame([("a", None), ("a", "b"), (None, "a"), ("b", "")], "x string, y string")
+    profile = profiling.column_profile(df, "t", ("x", "y"))
+    assert "Expand" not in _plan(profile)
+    assert [(r.column_name, r.rows, r.nulls, r.distinct_values) for r in profile.collect()] == [("x", 4, 1, 2), ("y", 4, 1, 3)]
+    assert [tuple(r)[2:] for r in profiling.column_profile(df.limit(0), "t", ("x", "y")).collect()] == [(0, 0, 0.0, 0, 0.0)] * 2

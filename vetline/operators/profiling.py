@@ -89,13 +89,15 @@ def required_field_nulls(raw: dict[str, DataFrame]) -> DataFrame:
 def column_profile(df: DataFrame, table: str, columns) -> DataFrame:
     """rows, nulls, exact distinct non-NULL values and percentages for each column.
 
-    Exact distinct counts of many columns are planned by Spark as one Expand and two
-    aggregation levels (distinct-per-column, then count), all partially aggregated.
+    Rows are counted by column and value, so a task's groups hold one value each, not a row of all columns.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), F.count_distinct(F.col(c)).alias(f"d{i}")]
-    agg = df.agg(*aggs)
+    cells = F.array(*(F.struct(F.lit(i).alias("col"), F.col(c).alias("value")) for i, c in enumerate(columns)))
+    held = df.select(F.inline(cells)).groupBy("col", "value").agg(F.count(F.lit(1)).alias("n"))
+    aggs = [F.coalesce(F.sum(F.when(F.col("col") == 0, F.col("n"))), F.lit(0)).alias("rows")]
+    for i in range(len(columns)):
+        mine, null = F.col("col") == i, F.col("value").isNull()
+        aggs += [F.coalesce(F.sum(F.when(mine & null, F.col("n"))), F.lit(0)).alias(f"n{i}"), F.count_if(mine & ~null).alias(f"d{i}")]
+    agg = held.agg(*aggs)
     spec = F.array(
         *[
             F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"), F.col(f"d{i}").alias("distinct_values"))
