@@ -111,3 +111,14 @@ def test_columns_are_profiled_on_narrow_rows(spark):
     assert "Expand" not in _plan(profile)
     assert [(r.column_name, r.rows, r.nulls, r.distinct_values) for r in profile.collect()] == [("x", 4, 1, 2), ("y", 4, 1, 3)]
     assert [tuple(r)[2:] for r in profiling.column_profile(df.limit(0), "t", ("x", "y")).collect()] == [(0, 0, 0.0, 0, 0.0)] * 2
+
+
+def test_input_order_carries_short_paths(spark, tmp_path):
+    # made-up loads in subfolders: file names alone would order them the wrong way round
+    for load, name in (("load=1", "b"), ("load=2", "a")):
+        spark.createDataFrame([("T1", name)], "transaction_id string, status string").coalesce(1).write.parquet(
+            str(tmp_path / "raw_transactions.parquet" / load)
+        )
+    found = tables.read_raw(spark, str(tmp_path), "transactions", ordered=True).orderBy(tables.SOURCE_FILE).collect()
+    assert [r.status for r in found] == ["b", "a"]
+    assert all(r[tables.SOURCE_FILE].startswith(".parquet/load=") for r in found)
