@@ -122,3 +122,11 @@ def test_input_order_carries_short_paths(spark, tmp_path):
     found = tables.read_raw(spark, str(tmp_path), "transactions", ordered=True).orderBy(tables.SOURCE_FILE).collect()
     assert [r.status for r in found] == ["b", "a"]
     assert all(r[tables.SOURCE_FILE].startswith(".parquet/load=") for r in found)
+
+
+def test_transactions_are_typed_before_the_parent_lookups(spark, sf001):
+    raw = tables.read_raw(spark, sf001, "transactions", ordered=True)
+    parents = {t: tables.read_raw(spark, sf001, t) for t in ("customers", "products")}
+    plan = _plan(curation.curated_transactions(raw, parents["customers"], parents["products"]))
+    # from the result down: two joins for each parent, and only then the typing
+    assert plan[: plan.index("AS quantity")].count("Join") == 4
