@@ -8,9 +8,11 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from vetline.llm import lm_scoring
 from vetline.llm.language_mixture import identify_languages, learn_languages
 from vetline.llm.lm_scoring import cross_entropy_difference
 from vetline.llm.packing import bucket_bounds, pack
@@ -177,6 +179,27 @@ def test_rare_words_tell_documents_apart(spark):
     assert score[len(common)] < score[len(common) + 1]
 
 
+def test_scores_from_many_parts(spark, monkeypatch):
+    """Counts of every part and range of hashes come back to the n-grams they belong to."""
+    monkeypatch.setattr(lm_scoring, "PART_BYTES", 700)
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{k}" for k in rng.zipf(1.4, rng.integers(1, 60)) % 500) for _ in range(80)] + ["same words here"] * 40
+    docs = spark.createDataFrame([(i, t, {"k": i}) for i, t in enumerate(texts)], "doc_id long, text string, extra map<string,int>").repartition(3, "doc_id")
+    target = texts[:9]
+    found = cross_entropy_difference(docs, spark.createDataFrame([(t,) for t in target], "text string"))
+    score = {r.doc_id: r.score for r in found.collect()}
+    assert [score[i] for i in range(len(texts))] == [pytest.approx(s) for s in plain_scores(texts, target)]
+
+
+def test_packed_ngrams_are_small():
+    """A million n-grams with their counts take under 7 bytes each in a compressed shuffle."""
+    grams = np.unique(np.random.default_rng(5).integers(0, 1 << 64, 1_000_000, np.uint64))
+    steps, n = np.diff(grams, prepend=np.uint64(0)), np.ones(len(grams), np.int64)
+    packed = [lm_scoring._packed(steps), lm_scoring._packed(n)]
+    assert (np.cumsum(lm_scoring._unpacked(packed[0]), dtype=np.uint64) == grams).all() and (lm_scoring._unpacked(packed[1]) == 1).all()
+    assert sum(len(pa.compress(p, "lz4", asbytes=True)) for p in packed) < 7 * len(grams)
+
+
 def padding(lengths, bounds):
     return sum(min(b for b in bounds if b >= n) - n for n in lengths)
 
