@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import itertools
 import math
+import pathlib
 import random
 import re
 
@@ -53,6 +54,33 @@ def test_column_rules_equal_all_pairs(spark):
     assert discovery.determined_columns(df.limit(0)) == []
 
 
+def test_column_rules_over_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "PART_ROWS", 100)
+    rng = random.Random(5)
+    rows = []
+    for i in range(1200):
+        a, b = min(int(rng.expovariate(0.02)), 150), rng.randrange(3)
+        rows.append((f"k{i // 2}", str(a), str(b), str(a * b) if i % 40 else None, rng.choice(["x", "x", "x", None, str(i % 200)])))
+    rows += [(None, "0", "0", "0", "x"), (None, None, None, None, None)] * 30
+    names = ["key", "a", "b", "product", "mixed"]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).repartition(3)
+    assert {(tuple(x), *rest) for x, *rest in discovery.determined_columns(df)} == plain_rules(names, rows)
+
+
+def test_column_rules_shuffle_rows_once_per_column(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled() -> int:
+        return sum(f.stat().st_size for d in folders for f in pathlib.Path(d.getPath()).rglob("shuffle_*.data"))
+
+    rng = random.Random(6)
+    rows = [tuple(f"{rng.randrange(10**9):012}" for _ in range(7)) for _ in range(10_000)]
+    df = spark.createDataFrame(rows, ", ".join(f"c{i} string" for i in range(7)))
+    before = shuffled()
+    assert discovery.determined_columns(df) == []
+    assert shuffled() - before < 10 * sum(len("".join(r)) for r in rows)
+
+
 def test_column_rules_of_raw_tables(spark, sf001):
     want = set()
     for t in ("customers", "products"):
